@@ -78,3 +78,16 @@ def local_day_bounds(grid: DataFrame, catalog: DataFrame) -> DataFrame:
         start.alias("day_start"),
         last_minute.alias("day_end"),
         F.round(tt.hours_between(nxt, start)).cast("int").alias("n_hours"))
+
+
+def backfill_chunks(catalog: DataFrame, end_day: str, days: int = 14) -> DataFrame:
+    """Consecutive fetch chunks from each series' creation day to ``end_day``."""
+    z = with_series_zone(catalog.select("series_id", "created_at"), catalog)
+    start = tt.local_day("created_at", "tz")
+    end = F.lit(end_day).cast("date")
+    spans = z.select("series_id", start.alias("_s"), end.alias("_e")).where(F.col("_s") <= F.col("_e"))
+    n = F.floor(F.datediff("_e", "_s") / days).cast("int")
+    k = spans.select("*", F.explode(F.sequence(F.lit(0), n)).alias("chunk_no"))
+    first = F.date_add("_s", F.col("chunk_no") * days)
+    return k.select("series_id", F.col("chunk_no").cast("int"), first.alias("chunk_start"),
+                    F.least(F.date_add(first, days - 1), F.col("_e")).alias("chunk_end"))

@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 # Technology labels of the generation feed that the features use, as
@@ -18,7 +19,7 @@ TECHNOLOGY_COLUMNS = {
 }
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _nfc(labels: pd.Series) -> pd.Series:
     return labels.map(lambda s: None if s is None else unicodedata.normalize("NFC", s))
 
