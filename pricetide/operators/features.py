@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.operators.calendar import calendar_columns, flag_holidays, with_series_zone
-from pricetide.operators.generation import TECHNOLOGY_COLUMNS, generation_mix_pivot
+from pricetide.operators.generation import (GENERATION_MIX_PIVOT_SQL, TECHNOLOGY_COLUMNS,
+                                            generation_mix_pivot)
+from pricetide.operators.silver import SILVER_SQL_CTE
 
 # Lagged feature columns: (output, source column, rows back).
 LAGS = (
@@ -112,3 +114,65 @@ def build_features(silver: DataFrame, generation: DataFrame, holidays: DataFrame
     """The hourly training table: silver rows with a price, enriched, warm-up dropped."""
     priced = silver.where(F.col("pvpc_eur_mwh").isNotNull())
     return drop_warmup(enrich(priced, generation, holidays, catalog)).select(*FEATURE_COLUMNS)
+
+
+# Reference SQL (DuckDB) of the training table, built on the silver CTE.
+FEATURES_SQL_CTE = f"""
+{SILVER_SQL_CTE},
+gen AS ({GENERATION_MIX_PIVOT_SQL}),
+zoned AS (
+    SELECT s.*, coalesce(c.tz, 'Europe/Madrid') AS tz, c.region,
+           timezone(coalesce(c.tz, 'Europe/Madrid'), s.ts) AS lt
+    FROM silver s LEFT JOIN series_catalog c USING (series_id)
+    WHERE s.pvpc_eur_mwh IS NOT NULL),
+cal AS (
+    SELECT z.*, CAST(lt AS DATE) AS day, CAST(hour(lt) AS INT) AS hour_of_day,
+           CAST(dayofweek(lt) AS INT) AS day_of_week, CAST(month(lt) AS INT) AS month_of_year,
+           CAST(weekofyear(lt) AS INT) AS week_of_year, dayofweek(lt) IN (0, 6) AS is_weekend
+    FROM zoned z),
+hol AS (
+    SELECT cal.*, EXISTS (SELECT 1 FROM holiday_days h WHERE h.day = cal.day
+                          AND (h.region = 'national' OR h.region = cal.region)) AS is_holiday
+    FROM cal),
+withgen AS (
+    SELECT hol.*, coalesce(g.wind_generation_mwh, 0) AS wind_generation_mwh,
+           coalesce(g.solar_generation_mwh, 0) AS solar_generation_mwh,
+           coalesce(g.total_generation_mwh, 0) AS total_generation_mwh
+    FROM hol LEFT JOIN gen g USING (series_id, day)),
+lagged AS (
+    SELECT *,
+        wind_generation_mwh / nullif(total_generation_mwh, 0) AS wind_share,
+        solar_generation_mwh / nullif(total_generation_mwh, 0) AS solar_share,
+        lag(pvpc_eur_mwh, 24) OVER w AS pvpc_lag_24h,
+        lag(pvpc_eur_mwh, 168) OVER w AS pvpc_lag_168h,
+        lag(spot_eur_mwh, 24) OVER w AS spot_lag_24h,
+        lag(demand_actual_mw, 24) OVER w AS demand_lag_24h,
+        lag(demand_forecast_mw, 24) OVER w AS demand_forecast_lag_24h,
+        lag(temperature_c, 24) OVER w AS temperature_lag_24h,
+        lag(wind_speed_kmh, 24) OVER w AS wind_speed_lag_24h,
+        lag(shortwave_radiation_wm2, 24) OVER w AS solar_radiation_lag_24h,
+        CASE WHEN count(pvpc_eur_mwh) OVER r >= 6 THEN avg(pvpc_eur_mwh) OVER r END AS pvpc_rolling_mean_24h,
+        CASE WHEN count(pvpc_eur_mwh) OVER r >= 6 THEN stddev_samp(pvpc_eur_mwh) OVER r END
+            AS pvpc_rolling_std_24h,
+        CASE WHEN count(demand_actual_mw) OVER r >= 6 THEN avg(demand_actual_mw) OVER r END
+            AS demand_rolling_mean_24h,
+        CASE WHEN count(demand_actual_mw) OVER r >= 6 THEN stddev_samp(demand_actual_mw) OVER r END
+            AS demand_rolling_std_24h
+    FROM withgen
+    WINDOW w AS (PARTITION BY series_id ORDER BY ts),
+           r AS (PARTITION BY series_id ORDER BY ts ROWS BETWEEN 23 PRECEDING AND CURRENT ROW)),
+features AS (
+    SELECT series_id, ts, day, pvpc_eur_mwh, spot_eur_mwh, demand_actual_mw, demand_forecast_mw,
+           temperature_c, relative_humidity_pct, wind_speed_kmh, shortwave_radiation_wm2, hour_of_day,
+           day_of_week, month_of_year, week_of_year, is_weekend, is_holiday, wind_generation_mwh,
+           solar_generation_mwh, total_generation_mwh, wind_share, solar_share, pvpc_lag_24h,
+           pvpc_lag_168h, spot_lag_24h, demand_lag_24h, demand_forecast_lag_24h, temperature_lag_24h,
+           wind_speed_lag_24h, solar_radiation_lag_24h, pvpc_rolling_mean_24h, pvpc_rolling_std_24h,
+           demand_rolling_mean_24h, demand_rolling_std_24h,
+           CASE WHEN pvpc_rolling_std_24h >= 25 THEN 'high-volatility'
+                WHEN pvpc_rolling_mean_24h >= 100 THEN 'elevated' ELSE 'normal' END AS price_regime
+    FROM lagged
+    WHERE pvpc_lag_24h IS NOT NULL AND pvpc_lag_168h IS NOT NULL AND spot_lag_24h IS NOT NULL
+      AND pvpc_rolling_mean_24h IS NOT NULL AND pvpc_rolling_std_24h IS NOT NULL)
+"""
+BUILD_FEATURES_SQL = f"WITH {FEATURES_SQL_CTE} SELECT * FROM features"

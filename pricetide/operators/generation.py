@@ -45,3 +45,19 @@ def generation_mix_pivot(gen: DataFrame) -> DataFrame:
                        F.lit(0.0)).alias(col)
             for label, col in TECHNOLOGY_COLUMNS.items()]
     return cur.groupBy("series_id", "day").agg(*aggs)
+
+
+# Reference SQL (DuckDB) of the daily pivot.
+GENERATION_MIX_PIVOT_SQL = """
+WITH cur AS (
+    SELECT * FROM (
+        SELECT *, nfc_normalize(trim(technology)) AS label,
+               row_number() OVER (PARTITION BY series_id, day, nfc_normalize(trim(technology))
+                                  ORDER BY batch_seq DESC, gen_id DESC) AS rn
+        FROM generation_daily) WHERE rn = 1)
+SELECT series_id, day,
+       coalesce(sum(generation_mwh) FILTER (WHERE label = 'Eólica'), 0) AS wind_generation_mwh,
+       coalesce(sum(generation_mwh) FILTER (WHERE label = 'Solar fotovoltaica'), 0) AS solar_generation_mwh,
+       coalesce(sum(generation_mwh) FILTER (WHERE label = 'Generación total'), 0) AS total_generation_mwh
+FROM cur GROUP BY ALL
+"""

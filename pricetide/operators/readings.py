@@ -90,3 +90,39 @@ def revision_audit(grid: DataFrame) -> DataFrame:
         F.count(F.when(revised, 1)).alias("n_revised"),
         F.count(F.when(cur.isNull() & first.isNotNull(), 1)).alias("n_to_null"),
         F.max(F.when(revised, F.abs(cur - first))).alias("max_abs_change")))
+
+
+# Reference SQL (DuckDB, session zone UTC) stating the same results over the
+# landed tables registered as views; used by the tests as an oracle.
+CURRENT_READINGS_CTE = """
+current_readings AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY series_id, metric, ts
+                                     ORDER BY batch_seq DESC, reading_id DESC) AS rn
+        FROM grid_readings) WHERE rn = 1)
+"""
+
+HOURLY_RESAMPLE_SQL = f"""
+WITH {CURRENT_READINGS_CTE}
+SELECT series_id, metric, date_trunc('hour', ts) AS ts, avg(value) AS value, count(value) AS n_values
+FROM current_readings GROUP BY ALL
+"""
+
+KEYED_UPSERT_SQL = f"""
+WITH {CURRENT_READINGS_CTE}
+SELECT series_id, metric, ts, value, batch_seq, reading_id FROM current_readings
+"""
+
+REVISION_AUDIT_SQL = """
+WITH k AS (
+    SELECT series_id, metric, ts,
+           first(value ORDER BY batch_seq ASC, reading_id ASC) AS first_value,
+           first(value ORDER BY batch_seq DESC, reading_id DESC) AS current_value
+    FROM grid_readings GROUP BY ALL)
+SELECT series_id, metric, count(*) AS n_keys,
+       count(*) FILTER (WHERE first_value IS DISTINCT FROM current_value) AS n_revised,
+       count(*) FILTER (WHERE current_value IS NULL AND first_value IS NOT NULL) AS n_to_null,
+       max(abs(current_value - first_value)) FILTER (WHERE first_value IS DISTINCT FROM current_value)
+           AS max_abs_change
+FROM k GROUP BY ALL
+"""

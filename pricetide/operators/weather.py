@@ -22,3 +22,17 @@ def weather_hourly(obs: DataFrame, kind: str = "archive") -> DataFrame:
     return (cur.groupBy("series_id", "ts")
             .agg(*[F.avg(m).alias(m) for m in MEASURES],
                  F.count(F.lit(1)).alias("n_hubs")))
+
+
+# Reference SQL (DuckDB) of the hub average; {kind} is the observation kind.
+WEATHER_HOURLY_SQL = """
+WITH cur AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY series_id, hub, ts
+                                     ORDER BY issued_at DESC, obs_id DESC) AS rn
+        FROM weather_obs WHERE kind = '{kind}') WHERE rn = 1)
+SELECT series_id, ts, avg(temperature_c) AS temperature_c,
+       avg(relative_humidity_pct) AS relative_humidity_pct, avg(wind_speed_kmh) AS wind_speed_kmh,
+       avg(shortwave_radiation_wm2) AS shortwave_radiation_wm2, count(*) AS n_hubs
+FROM cur GROUP BY ALL
+"""

@@ -62,7 +62,7 @@ def keyed_upsert_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame
               if middle is not None else (grid,))
     for batch in (*halves, halves[-1]):
         upsert_readings(spark, path, batch)
-    return spark.read.parquet(path).select(*cols)
+    return layer_scan(spark, path, CURRENT_SCHEMA).select(*cols)
 
 
 def upsert_readings(spark: SparkSession, path: str, batch: DataFrame) -> None:
@@ -72,7 +72,7 @@ def upsert_readings(spark: SparkSession, path: str, batch: DataFrame) -> None:
     merged = readings.keyed_upsert(current.drop("month"), batch)
     staged = lake_dir(spark, "staging_grid_current")
     sinks.with_month(merged).write.parquet(staged)
-    sinks.overwrite_partitions(spark.read.parquet(staged), path, ("series_id", "month"))
+    sinks.overwrite_partitions(layer_scan(spark, staged, CURRENT_SCHEMA), path, ("series_id", "month"))
 
 
 def parse_prices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,8 +95,7 @@ def payload_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected payloads, written to a quarantine table and read back."""
     rejects = payloads.payload_rejects(tables(spark, tables_dir).feed_payloads)
     path = lake_dir(spark, "quarantine_payloads")
-    sinks.overwrite_partitions(rejects, path, ("feed",))
-    return spark.read.parquet(path).select("payload_id", "series_id", "feed", "reason", "detail", "is_fatal")
+    return sinks.overwrite_and_read(rejects, path, ("feed",))
 
 
 def parse_auction_job(spark: SparkSession, tables_dir: str) -> DataFrame:

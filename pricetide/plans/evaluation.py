@@ -23,8 +23,7 @@ def leaderboard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every model of every run; results replace each run's earlier rows."""
     board = evaluation.leaderboard(zoned_preds(tables(spark, tables_dir)))
     path = lake_dir(spark, "backtest_results")
-    sinks.replace_run_rows(board, path, "training_run_id")
-    return spark.read.parquet(path).select(*BOARD_COLUMNS)
+    return sinks.overwrite_and_read(board, path, ("training_run_id",)).select(*BOARD_COLUMNS)
 
 
 def calibration_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -85,8 +85,7 @@ def replace_run_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     points = tables(spark, tables_dir).forecast_points.select(*POINT_COLUMNS)
     path = lake_dir(spark, "forecast_points")
     sinks.replace_run_rows(points, path)
-    sinks.replace_run_rows(points, path)
-    return spark.read.parquet(path).select(*POINT_COLUMNS)
+    return sinks.overwrite_and_read(points, path, ("run_id",)).select(*POINT_COLUMNS)
 
 
 def day_ahead_report_job(spark: SparkSession, tables_dir: str, day: str = defaults.REPORT_DAY) -> DataFrame:

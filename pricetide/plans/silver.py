@@ -37,8 +37,7 @@ def build_silver_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     t = tables(spark, tables_dir)
     wide_path = lake_dir(spark, "silver_hourly")
-    sinks.overwrite_partitions(sinks.with_month(silver_frame(t)), wide_path, ("series_id", "month"))
-    wide = spark.read.parquet(wide_path)
+    wide = sinks.overwrite_and_read(sinks.with_month(silver_frame(t)), wide_path, ("series_id", "month"))
     for name, cols in SILVER_TABLES.items():
         part = wide.where(F.greatest(*[F.col(c).isNotNull() for c in cols]))
         sinks.overwrite_partitions(part.select("series_id", "month", "ts", *cols), lake_dir(spark, name),
@@ -50,8 +49,8 @@ def build_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the gold training table partitioned by series and month and read it back."""
     t = tables(spark, tables_dir)
     path = lake_dir(spark, "gold_training")
-    sinks.overwrite_partitions(sinks.with_month(feature_frame(t)), path, ("series_id", "month"))
-    return spark.read.parquet(path).select(*features.FEATURE_COLUMNS)
+    gold = sinks.overwrite_and_read(sinks.with_month(feature_frame(t)), path, ("series_id", "month"))
+    return gold.select(*features.FEATURE_COLUMNS)
 
 
 def calendar_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:

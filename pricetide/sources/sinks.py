@@ -50,3 +50,14 @@ def replace_run_rows(df: DataFrame, path: str, run_col: str = "run_id") -> None:
 def read_run(spark: SparkSession, path: str, run_id: int, run_col: str = "run_id") -> DataFrame:
     """Rows of one run; the filter on the partition column scans only its folder."""
     return spark.read.parquet(path).where(F.col(run_col) == run_id)
+
+
+def overwrite_and_read(df: DataFrame, path: str, partition_cols: tuple[str, ...]) -> DataFrame:
+    """Write partitions, then read the table back with the writer's schema.
+
+    Reading with the known schema keeps an empty table readable and cuts the
+    lineage: later stages start from the written files.
+    """
+    schema = df.schema
+    overwrite_partitions(df, path, partition_cols)
+    return df.sparkSession.read.schema(schema).parquet(path).select(*df.columns)
