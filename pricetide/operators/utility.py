@@ -117,3 +117,71 @@ def cheap_hour_ranges(points: DataFrame, catalog: DataFrame, n: int = 4) -> Data
         F.array_sort(F.array_distinct(F.collect_list(F.when(F.col("_r") <= n, F.col("hour")))))
         .alias("hours"))
     return g.select("run_id", "series_id", "day", hour_ranges(F.col("hours")).alias("ranges"))
+
+
+# Reference SQL (DuckDB) of the per-day views of stored forecast points.
+POINTS_CTE = """
+pub AS (
+    SELECT run_id, arg_max(serving_mode, ROW("at", event_id)) AS serving_mode FROM run_events
+    WHERE run_kind = 'forecast' AND event = 'published' GROUP BY run_id),
+pd AS (
+    SELECT p.*, timezone(coalesce(c.tz, 'Europe/Madrid'), p.ts)::DATE AS day,
+           hour(timezone(coalesce(c.tz, 'Europe/Madrid'), p.ts)) AS hour
+    FROM forecast_points p LEFT JOIN series_catalog c USING (series_id)),
+risk AS (
+    SELECT pd.*, pub.serving_mode,
+           CASE WHEN pub.serving_mode = 'heuristic-fallback' THEN
+                    CASE WHEN (p90 - p10) / 2.05 < 18 THEN 'low' WHEN (p90 - p10) / 2.05 < 30 THEN 'medium'
+                         ELSE 'high' END
+                ELSE CASE WHEN p90 - p10 < 18 THEN 'low' WHEN p90 - p10 < 34 THEN 'medium' ELSE 'high' END
+           END AS risk_level
+    FROM pd LEFT JOIN pub USING (run_id)),
+util AS (
+    SELECT risk.*,
+           100 * (max(p50) OVER d - p50) / (max(p50) OVER d - min(p50) OVER d + 0.000001) AS cheapness_score,
+           avg(p50) OVER d - p50 AS savings_vs_daily_mean,
+           row_number() OVER (PARTITION BY run_id, day ORDER BY p50, ts) AS rc,
+           row_number() OVER (PARTITION BY run_id, day ORDER BY p50 DESC, ts) AS rd
+    FROM risk WINDOW d AS (PARTITION BY run_id, day))
+"""
+
+RISK_LEVELS_SQL = f"WITH {POINTS_CTE} SELECT point_id, run_id, series_id, ts, serving_mode, risk_level FROM risk"
+
+FORECAST_UTILITY_SQL = f"""
+WITH {POINTS_CTE}
+SELECT point_id, run_id, series_id, ts, cheapness_score, savings_vs_daily_mean,
+       rc <= 2 AS is_cheapest_2h, rc <= 4 AS is_cheapest_4h, rd <= 2 AS is_peak_risk
+FROM util
+"""
+
+DAILY_BANDS_SQL = f"""
+WITH {POINTS_CTE},
+counts AS (SELECT run_id, day, risk_level, count(*) AS n FROM util GROUP BY ALL),
+modes AS (
+    SELECT run_id, day, risk_level AS risk_mode FROM (
+        SELECT *, row_number() OVER (PARTITION BY run_id, day ORDER BY n DESC, risk_level) AS rn
+        FROM counts) WHERE rn = 1)
+SELECT u.run_id, any_value(series_id) AS series_id, u.day, count(*) AS n_hours, avg(p10) AS p10_mean,
+       avg(p50) AS p50_mean, avg(p90) AS p90_mean, min(p50) AS p50_min, max(p50) AS p50_max,
+       any_value(m.risk_mode) AS risk_mode, avg(cheapness_score) AS cheapness_mean,
+       sum(savings_vs_daily_mean) AS savings_sum
+FROM util u JOIN modes m USING (run_id, day) GROUP BY u.run_id, u.day
+"""
+
+DAY_KPIS_SQL = f"""
+WITH {POINTS_CTE}
+SELECT run_id, any_value(series_id) AS series_id, day, avg(p50) AS mean_p50, min(p50) AS min_p50,
+       max(p50) AS max_p50, CAST(arg_min(hour, ROW(p50, ts)) AS INT) AS best_hour,
+       CAST(arg_min(hour, ROW(-p50, ts)) AS INT) AS worst_hour,
+       CASE WHEN max(p50) > 0 THEN CAST(floor(100 * (max(p50) - min(p50)) / max(p50) + 0.5 + 1e-6) AS INT)
+       END AS saving_pct
+FROM pd GROUP BY run_id, day
+"""
+
+BEST_WORST_HOURS_SQL = f"""
+WITH {POINTS_CTE}
+SELECT run_id, any_value(series_id) AS series_id, day,
+       list(ts ORDER BY rc) FILTER (WHERE rc <= 3) AS best,
+       list(ts ORDER BY rd) FILTER (WHERE rd <= 3) AS worst
+FROM util GROUP BY run_id, day
+"""

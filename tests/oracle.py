@@ -28,6 +28,8 @@ def run_sql(tables_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm_value(v):
+    if v is None or v is pd.NaT:
+        return None
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm_value(x) for x in v)
     if isinstance(v, dict):
