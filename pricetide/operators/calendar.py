@@ -91,3 +91,40 @@ def backfill_chunks(catalog: DataFrame, end_day: str, days: int = 14) -> DataFra
     first = F.date_add("_s", F.col("chunk_no") * days)
     return k.select("series_id", F.col("chunk_no").cast("int"), first.alias("chunk_start"),
                     F.least(F.date_add(first, days - 1), F.col("_e")).alias("chunk_end"))
+
+
+# Reference SQL (DuckDB) of the calendar queries.
+CALENDAR_FEATURES_SQL = """
+WITH i AS (
+    SELECT DISTINCT g.series_id, g.ts, coalesce(c.tz, 'Europe/Madrid') AS tz, c.region
+    FROM grid_readings g LEFT JOIN series_catalog c USING (series_id) WHERE g.metric = 'pvpc'),
+l AS (SELECT *, timezone(tz, ts) AS lt FROM i)
+SELECT series_id, ts, lt::DATE AS day, CAST(hour(lt) AS INT) AS hour_of_day,
+       CAST(dayofweek(lt) AS INT) AS day_of_week, CAST(month(lt) AS INT) AS month_of_year,
+       CAST(weekofyear(lt) AS INT) AS week_of_year, dayofweek(lt) IN (0, 6) AS is_weekend,
+       EXISTS (SELECT 1 FROM holiday_days h WHERE h.day = lt::DATE
+               AND (h.region = 'national' OR h.region = l.region)) AS is_holiday
+FROM l
+"""
+
+LOCAL_DAY_BOUNDS_SQL = """
+WITH d AS (
+    SELECT DISTINCT g.series_id, coalesce(c.tz, 'Europe/Madrid') AS tz,
+           timezone(coalesce(c.tz, 'Europe/Madrid'), g.ts)::DATE AS day
+    FROM grid_readings g LEFT JOIN series_catalog c USING (series_id))
+SELECT series_id, day, timezone(tz, day::TIMESTAMP) AS day_start,
+       timezone(tz, day::TIMESTAMP + INTERVAL 23 HOUR + INTERVAL 59 MINUTE) AS day_end,
+       CAST(epoch(timezone(tz, (day + 1)::TIMESTAMP) - timezone(tz, day::TIMESTAMP)) / 3600 AS INT) AS n_hours
+FROM d
+"""
+
+
+def backfill_chunks_sql(end_day: str, days: int = 14) -> str:
+    return f"""
+WITH s AS (
+    SELECT series_id, timezone(coalesce(tz, 'Europe/Madrid'), created_at)::DATE AS s,
+           DATE '{end_day}' AS e FROM series_catalog)
+SELECT series_id, CAST(k AS INT) AS chunk_no, (s + CAST(k * {days} AS INT))::DATE AS chunk_start,
+       least((s + CAST(k * {days} + {days - 1} AS INT))::DATE, e) AS chunk_end
+FROM s, range(0, 100000) r(k) WHERE s + CAST(k * {days} AS INT) <= e
+"""
