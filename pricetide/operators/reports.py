@@ -104,8 +104,12 @@ def status_report(catalog: DataFrame, events: DataFrame, versions: DataFrame) ->
     runs = ev.groupBy("series_id", "run_kind", "run_id").agg(
         F.min("at").alias("_first"),
         F.max_by(F.when(terminal, F.col("event")), F.when(terminal, F.struct("at", "event_id"))).alias("_final"),
-        F.max_by(F.when(F.col("event") == "published", F.col("serving_mode")),
-                 F.when(F.col("event") == "published", F.struct("at", "event_id"))).alias("_mode"),
+        F.coalesce(
+            F.max_by(F.when(F.col("event") == "published", F.col("serving_mode")),
+                     F.when((F.col("event") == "published") & F.col("serving_mode").isNotNull(),
+                            F.struct("at", "event_id"))),
+            F.max_by("serving_mode", F.when(F.col("serving_mode").isNotNull(), F.struct("at", "event_id")))
+        ).alias("_mode"),
         F.max((F.col("event") == "published").cast("int")).alias("_pub"))
     latest = runs.groupBy("series_id", "run_kind").agg(
         F.max_by(F.struct("run_id", F.coalesce("_final", F.lit("running")).alias("status"),
@@ -148,3 +152,126 @@ def market_context(silver: DataFrame, generation: DataFrame, catalog: DataFrame,
         "series_id", "ts", "pvpc_eur_mwh", "spot_eur_mwh", "demand_actual_mw", "demand_forecast_mw",
         "temperature_c", "wind_speed_kmh", "shortwave_radiation_wm2", "wind_generation_mwh",
         "solar_generation_mwh", "total_generation_mwh")
+
+
+# Reference SQL (DuckDB) of the reports.
+def _covering_cte(day: str) -> str:
+    from pricetide.operators.ledger import PUBLISHED_CTE
+    return f"""
+{PUBLISHED_CTE},
+cov AS (
+    SELECT p.series_id, arg_max(p.run_id, ROW(p.published_at, p.run_id)) AS run_id
+    FROM pubruns p LEFT JOIN series_catalog c USING (series_id)
+    WHERE p.target_start <= timezone(coalesce(c.tz, 'Europe/Madrid'), DATE '{day}'::TIMESTAMP)
+      AND timezone(coalesce(c.tz, 'Europe/Madrid'), DATE '{day}'::TIMESTAMP) <= p.target_end
+    GROUP BY p.series_id),
+pts AS (
+    SELECT f.*, timezone(coalesce(c.tz, 'Europe/Madrid'), f.ts)::DATE AS day,
+           hour(timezone(coalesce(c.tz, 'Europe/Madrid'), f.ts)) AS hour,
+           CASE WHEN p90 - p10 < 18 THEN 'low' WHEN p90 - p10 < 34 THEN 'medium' ELSE 'high' END AS risk
+    FROM forecast_points f JOIN cov USING (series_id, run_id) LEFT JOIN series_catalog c USING (series_id))
+"""
+
+
+def day_ahead_report_sql(day: str) -> str:
+    from pricetide.operators.readings import CURRENT_READINGS_CTE
+    return f"""
+WITH {_covering_cte(day)},
+{CURRENT_READINGS_CTE},
+d AS (
+    SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY p50, ts) AS rb,
+              row_number() OVER (PARTITION BY series_id ORDER BY p50 DESC, ts) AS rw
+    FROM pts WHERE day = DATE '{day}')
+SELECT d.series_id, d.run_id, d.ts, p10, p50, p90, risk AS risk_level, rb <= 3 AS is_best, rw <= 3 AS is_worst,
+       (SELECT value FROM current_readings r WHERE r.series_id = d.series_id AND r.metric = 'pvpc'
+          AND r.ts = d.ts - INTERVAL 24 HOUR) AS prior_pvpc,
+       (SELECT value FROM current_readings r WHERE r.series_id = d.series_id AND r.metric = 'spot'
+          AND r.ts = d.ts - INTERVAL 24 HOUR) AS prior_spot,
+       p.model_version_id,
+       CASE WHEN p.model_version_id IS NULL THEN 'heuristic-fallback' ELSE 'champion' END AS lineage
+FROM d JOIN pubruns p USING (run_id)
+"""
+
+
+def week_ahead_report_sql(from_day: str) -> str:
+    return f"""
+WITH {_covering_cte(from_day)},
+d AS (
+    SELECT *, row_number() OVER (PARTITION BY series_id, day ORDER BY p50, ts) AS rb,
+              row_number() OVER (PARTITION BY series_id, day ORDER BY p50 DESC, ts) AS rw
+    FROM pts WHERE day >= DATE '{from_day}'),
+counts AS (SELECT series_id, day, risk, count(*) AS n FROM d GROUP BY ALL),
+modes AS (
+    SELECT series_id, day, risk AS risk_mode FROM (
+        SELECT *, row_number() OVER (PARTITION BY series_id, day ORDER BY n DESC, risk) AS rn FROM counts)
+    WHERE rn = 1)
+SELECT d.series_id, d.day, any_value(run_id) AS run_id, avg(p10) AS p10_mean, avg(p50) AS p50_mean,
+       avg(p90) AS p90_mean, min(p50) AS p50_min, max(p50) AS p50_max, any_value(risk_mode) AS risk_mode,
+       list_sort(list(CAST(hour AS INT)) FILTER (WHERE rb <= 2)) AS cheapest_2h,
+       floor(avg(p50) FILTER (WHERE rb <= 2) * 100 + 0.5 + 1e-6) / 100 AS cheapest_2h_mean,
+       list_sort(list(CAST(hour AS INT)) FILTER (WHERE rb <= 4)) AS cheapest_4h,
+       floor(avg(p50) FILTER (WHERE rb <= 4) * 100 + 0.5 + 1e-6) / 100 AS cheapest_4h_mean,
+       list_sort(list(CAST(hour AS INT)) FILTER (WHERE rw <= 2)) AS dearest_2h
+FROM d JOIN modes m USING (series_id, day) GROUP BY d.series_id, d.day
+"""
+
+
+def _performance_sql() -> str:
+    from pricetide.operators.evaluation import LEADERBOARD_CTE
+    latest = """
+tr AS (
+    SELECT series_id, run_id, bool_or(event = 'succeeded') AS ok, max("at") FILTER (WHERE event = 'started') AS st
+    FROM run_events WHERE run_kind = 'training' GROUP BY ALL),
+latest AS (SELECT series_id, arg_max(run_id, ROW(st, run_id)) AS training_run_id FROM tr
+           WHERE ok AND st IS NOT NULL GROUP BY series_id)"""
+    board = LEADERBOARD_CTE.replace(
+        "FROM backtest_preds p LEFT JOIN series_catalog c USING (series_id))",
+        "FROM backtest_preds p JOIN latest USING (series_id, training_run_id)"
+        " LEFT JOIN series_catalog c USING (series_id))")
+    return f"""
+WITH {latest},
+{board},
+dec AS (SELECT training_run_id, arg_max(decision, version_id) AS decision FROM model_versions GROUP BY ALL),
+champ AS (
+    SELECT series_id, coalesce(arg_max(version_id, ROW(created_at, version_id)) FILTER (WHERE decision = 'promoted'),
+                               arg_max(version_id, ROW(created_at, version_id))) AS champion_version_id
+    FROM model_versions GROUP BY series_id)
+SELECT b.series_id, b.training_run_id, b.model_name, mae, rmse, smape, coverage_p10_p90, n_pairs, dec.decision,
+       champ.champion_version_id
+FROM board b LEFT JOIN dec USING (training_run_id) LEFT JOIN champ USING (series_id)
+"""
+
+
+PERFORMANCE_REPORT_SQL = _performance_sql()
+
+STATUS_REPORT_SQL = """
+WITH ev AS (SELECT DISTINCT * FROM run_events),
+runs AS (
+    SELECT series_id, run_kind, run_id, min("at") AS first_at,
+           coalesce(arg_max(event, ROW("at", event_id)) FILTER (WHERE event IN ('succeeded', 'failed', 'published')),
+                    'running') AS status,
+           CASE WHEN bool_or(event = 'published') THEN coalesce(
+               arg_max(serving_mode, ROW("at", event_id)) FILTER (WHERE event = 'published'
+                                                                AND serving_mode IS NOT NULL),
+               arg_max(serving_mode, ROW("at", event_id))) END AS mode
+    FROM ev GROUP BY ALL),
+latest AS (
+    SELECT series_id, run_kind, arg_max(run_id, ROW(first_at, run_id)) AS run_id,
+           arg_max(status, ROW(first_at, run_id)) AS status, arg_max_null(mode, ROW(first_at, run_id)) AS mode
+    FROM runs GROUP BY ALL),
+model AS (
+    SELECT series_id,
+           coalesce(arg_max(version_id, ROW(created_at, version_id)) FILTER (WHERE decision = 'promoted'),
+                    arg_max(version_id, ROW(created_at, version_id))) AS vid
+    FROM model_versions GROUP BY series_id)
+SELECT c.series_id, i.run_id AS ingestion_run_id, i.status AS ingestion_status, t.run_id AS training_run_id,
+       t.status AS training_status, f.run_id AS forecast_run_id, f.status AS forecast_status,
+       m.vid AS latest_model_version_id, coalesce(v.model_type, 'heuristic-fallback') AS latest_model_type,
+       coalesce(f.mode, 'unavailable') AS serving_mode
+FROM (SELECT DISTINCT series_id FROM series_catalog) c
+LEFT JOIN latest i ON i.series_id = c.series_id AND i.run_kind = 'ingestion'
+LEFT JOIN latest t ON t.series_id = c.series_id AND t.run_kind = 'training'
+LEFT JOIN latest f ON f.series_id = c.series_id AND f.run_kind = 'forecast'
+LEFT JOIN model m ON m.series_id = c.series_id
+LEFT JOIN model_versions v ON v.version_id = m.vid
+"""

@@ -122,7 +122,7 @@ def cheap_hour_ranges(points: DataFrame, catalog: DataFrame, n: int = 4) -> Data
 # Reference SQL (DuckDB) of the per-day views of stored forecast points.
 POINTS_CTE = """
 pub AS (
-    SELECT run_id, arg_max(serving_mode, ROW("at", event_id)) AS serving_mode FROM run_events
+    SELECT run_id, arg_max_null(serving_mode, ROW("at", event_id)) AS serving_mode FROM run_events
     WHERE run_kind = 'forecast' AND event = 'published' GROUP BY run_id),
 pd AS (
     SELECT p.*, timezone(coalesce(c.tz, 'Europe/Madrid'), p.ts)::DATE AS day,
