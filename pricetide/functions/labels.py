@@ -45,14 +45,14 @@ def hour_ranges(hours: Column) -> Column:
     n = F.size(h)
     starts = F.filter(
         F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-        lambda i: (i <= n) & ((i == 1) | (F.element_at(h, i) != F.element_at(h, i - 1) + 1)),
+        lambda i: (i <= n) & ((i == 1) | (F.try_element_at(h, i) != F.try_element_at(h, F.greatest(i - 1, F.lit(1))) + 1)),
     )
 
     def render(start_pos: Column, k: Column) -> Column:
-        next_start = F.element_at(starts, k + 2)
+        next_start = F.try_element_at(starts, k + 2)
         end_pos = F.coalesce(next_start - 1, n)
-        a = F.element_at(h, start_pos)
-        b = F.element_at(h, end_pos)
+        a = F.try_element_at(h, start_pos)
+        b = F.try_element_at(h, end_pos)
         single = F.format_string("%02d:00", a)
         ranged = F.format_string("%02d:00–%02d:00", a, b + 1)
         return F.when(a == b, single).otherwise(ranged)

@@ -275,3 +275,21 @@ LEFT JOIN latest f ON f.series_id = c.series_id AND f.run_kind = 'forecast'
 LEFT JOIN model m ON m.series_id = c.series_id
 LEFT JOIN model_versions v ON v.version_id = m.vid
 """
+
+
+def market_context_sql(start: str, end: str) -> str:
+    from pricetide.operators.generation import GENERATION_MIX_PIVOT_SQL
+    from pricetide.operators.silver import SILVER_SQL_CTE
+    return f"""
+WITH {SILVER_SQL_CTE},
+gen AS ({GENERATION_MIX_PIVOT_SQL}),
+h AS (
+    SELECT s.*, coalesce(c.tz, 'Europe/Madrid') AS tz, timezone(coalesce(c.tz, 'Europe/Madrid'), s.ts)::DATE AS day
+    FROM silver s LEFT JOIN series_catalog c USING (series_id)
+    WHERE s.ts BETWEEN TIMESTAMPTZ '{start}+00' AND TIMESTAMPTZ '{end}+00')
+SELECT h.series_id, h.ts, pvpc_eur_mwh, spot_eur_mwh, demand_actual_mw, demand_forecast_mw, temperature_c,
+       wind_speed_kmh, shortwave_radiation_wm2, g.wind_generation_mwh, g.solar_generation_mwh,
+       g.total_generation_mwh
+FROM h LEFT JOIN gen g ON g.series_id = h.series_id AND g.day = h.day
+     AND g.day BETWEEN timezone(h.tz, TIMESTAMPTZ '{start}+00')::DATE AND timezone(h.tz, TIMESTAMPTZ '{end}+00')::DATE
+"""

@@ -185,3 +185,22 @@ SELECT run_id, any_value(series_id) AS series_id, day,
        list(ts ORDER BY rd) FILTER (WHERE rd <= 3) AS worst
 FROM util GROUP BY run_id, day
 """
+
+CHEAP_HOUR_RANGES_SQL = f"""
+WITH {POINTS_CTE},
+h AS (SELECT run_id, any_value(series_id) AS series_id, day,
+             list_sort(list_distinct(list(hour) FILTER (WHERE rc <= 4))) AS hours
+      FROM util GROUP BY run_id, day),
+runs AS (
+    SELECT run_id, series_id, day, hours,
+           [i FOR i IN range(1, len(hours) + 1) IF i = 1 OR hours[i] <> hours[i - 1] + 1] AS starts
+    FROM h)
+SELECT run_id, series_id, day,
+       CASE WHEN len(hours) = 0 THEN '—' ELSE array_to_string(
+           [CASE WHEN hours[st] = hours[coalesce(starts[k + 1] - 1, len(hours))]
+                 THEN lpad(CAST(hours[st] AS VARCHAR), 2, '0') || ':00'
+                 ELSE lpad(CAST(hours[st] AS VARCHAR), 2, '0') || ':00–'
+                      || lpad(CAST(hours[coalesce(starts[k + 1] - 1, len(hours))] + 1 AS VARCHAR), 2, '0') || ':00'
+            END FOR st, k IN starts], ', ') END AS ranges
+FROM runs
+"""
