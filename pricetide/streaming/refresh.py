@@ -126,3 +126,21 @@ def payload_stream_ingest(spark: SparkSession, landing_dir: str, state_dir: str,
     _run(stream, fold, state_dir)
     cur = current_bronze(layer_scan(spark, bronze_path, BRONZE_SCHEMA))
     return cur.select("series_id", "metric", "ts", "value", "batch_seq", F.col("row_id").alias("payload_id"))
+
+
+# Reference SQL (DuckDB) of the streams' final state, stated over the whole tables.
+def incremental_refresh_sql() -> str:
+    from pricetide.operators.silver import SILVER_SQL_CTE
+    return f"WITH {SILVER_SQL_CTE} SELECT * FROM grid_h"
+
+
+def payload_stream_ingest_sql() -> str:
+    return f"""
+WITH pr AS ({payloads.PARSE_PRICES_SQL}),
+de AS ({payloads.PARSE_DEMAND_SQL}),
+u AS (SELECT series_id, metric, ts, price_eur_mwh AS value, batch_seq, payload_id FROM pr
+      UNION ALL SELECT series_id, metric, ts, value_mw, batch_seq, payload_id FROM de)
+SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY series_id, metric, ts ORDER BY batch_seq DESC, payload_id DESC) AS rn
+    FROM u) WHERE rn = 1
+"""
