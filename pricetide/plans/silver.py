@@ -28,6 +28,16 @@ def feature_frame(t: Tables) -> DataFrame:
     return features.build_features(silver_frame(t), t.generation_daily, t.holiday_days, t.series_catalog)
 
 
+def feature_table(spark: SparkSession, t: Tables) -> DataFrame:
+    """The training table written once under the shared folder and read back.
+
+    Jobs that read the features from several branches (forecasts, backtests,
+    models) start from the written table, so the bronze-to-gold pipeline runs
+    once per job instead of once per branch.
+    """
+    return sinks.overwrite_and_read(feature_frame(t), lake_dir(spark, "gold_training"), ("series_id",))
+
+
 def build_silver_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write silver prices, demand and weather partitioned by series and month.
 
