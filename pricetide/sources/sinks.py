@@ -26,12 +26,19 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: tuple[str, ..
      .partitionBy(*partition_cols).parquet(path))
 
 
-def append(df: DataFrame, path: str, partition_cols: tuple[str, ...] = ()) -> None:
-    """Append rows; earlier files are never rewritten."""
-    writer = df.write.mode("append")
+def append(df: DataFrame, path: str, partition_cols: tuple[str, ...] = (),
+           cluster_cols: tuple[str, ...] | None = None) -> None:
+    """Append rows; earlier files are never rewritten.
+
+    Partitioned appends are clustered first (by the partition columns unless
+    ``cluster_cols`` names a finer key), so a write adds one file per touched
+    partition, or a few when a finer key spreads a large partition over tasks.
+    """
     if partition_cols:
-        writer = writer.partitionBy(*partition_cols)
-    writer.parquet(path)
+        (df.repartition(*(cluster_cols or partition_cols)).write.mode("append")
+         .partitionBy(*partition_cols).parquet(path))
+    else:
+        df.write.mode("append").parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema=None) -> DataFrame:

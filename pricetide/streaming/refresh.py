@@ -2,7 +2,7 @@
 
 Both streams read landed Parquet files with a declared schema and process
 them with ``foreachBatch``.  State is kept as append-only logs partitioned by
-``(series_id, month)``: each micro-batch appends its newest readings to the
+``month``: each micro-batch appends its newest readings to the
 bronze log and appends recomputed hourly values for exactly the series and
 hours it touched to the silver log, tagged with the micro-batch id.  Readers
 take the newest version per key.
@@ -35,6 +35,13 @@ SILVER_SCHEMA = T.StructType(
     + [T.StructField(c, T.DoubleType()) for c in GRID_METRICS.values()]
     + [T.StructField("epoch", T.LongType()), T.StructField("month", T.StringType())])
 SILVER_GRID_COLUMNS = ("series_id", "ts", *GRID_METRICS.values())
+# Logs are laid out by month only: a micro-batch adds a few files per touched
+# month rather than one per (series, month), which keeps the file count of a
+# long-running stream independent of the number of series.  Rows are spread
+# over tasks by (month, series) so one busy month is not written by one task.
+# Readers prune by month and semi-join the touched series.
+LOG_PARTITIONS = ("month",)
+LOG_CLUSTER = ("month", "series_id")
 
 
 def current_bronze(log: DataFrame) -> DataFrame:
@@ -52,10 +59,14 @@ def current_silver(log: DataFrame) -> DataFrame:
 
 
 def append_bronze(bronze_path: str, batch: DataFrame) -> DataFrame:
-    """Append a micro-batch's newest rows to the bronze log; return touched series and hours."""
-    rows = current_bronze(sinks.with_month(batch))
-    rows.write.mode("append").partitionBy("series_id", "month").parquet(bronze_path)
-    return rows.select("series_id", "month", F.date_trunc("hour", "ts").alias("hour")).distinct()
+    """Append a micro-batch's newest rows to the bronze log; return touched series and hours.
+
+    Callers persist the micro-batch (its size is bounded by the trigger), so
+    the touched keys are taken from it without a second pass over the files.
+    """
+    sinks.append(current_bronze(sinks.with_month(batch)), bronze_path, LOG_PARTITIONS, LOG_CLUSTER)
+    return (sinks.with_month(batch)
+            .select("series_id", "month", F.date_trunc("hour", "ts").alias("hour")).distinct())
 
 
 def append_silver(spark: SparkSession, bronze_path: str, silver_path: str, touched: DataFrame,
@@ -68,8 +79,8 @@ def append_silver(spark: SparkSession, bronze_path: str, silver_path: str, touch
            .join(hours, ["series_id", "_h"], "left_semi"))
     hourly = grid_hourly_wide(cur.select("series_id", "metric", "ts", "value", "batch_seq",
                                          F.col("row_id").alias("reading_id")))
-    (sinks.with_month(hourly).withColumn("epoch", F.lit(epoch_id).cast("long"))
-     .write.mode("append").partitionBy("series_id", "month").parquet(silver_path))
+    sinks.append(sinks.with_month(hourly).withColumn("epoch", F.lit(epoch_id).cast("long")), silver_path,
+                 LOG_PARTITIONS, LOG_CLUSTER)
 
 
 def _run(stream: DataFrame, fold, state_dir: str) -> None:
@@ -90,9 +101,14 @@ def incremental_refresh(spark: SparkSession, landing_dir: str, state_dir: str, f
 
     def fold(batch: DataFrame, epoch_id: int) -> None:
         rows = batch.select("series_id", "metric", "ts", "value", "batch_seq",
-                            F.col("reading_id").alias("row_id"))
-        touched = append_bronze(bronze_path, rows.where(F.col("metric").isin(*GRID_METRICS)))
-        append_silver(spark, bronze_path, silver_path, touched, epoch_id)
+                            F.col("reading_id").alias("row_id")).where(F.col("metric").isin(*GRID_METRICS))
+        rows.persist()
+        try:
+            touched = append_bronze(bronze_path, rows).persist()
+            append_silver(spark, bronze_path, silver_path, touched, epoch_id)
+            touched.unpersist()
+        finally:
+            rows.unpersist()
 
     stream = (spark.readStream.schema(SCHEMAS["grid_readings"])
               .option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir))
@@ -112,14 +128,18 @@ def payload_stream_ingest(spark: SparkSession, landing_dir: str, state_dir: str,
     quarantine = os.path.join(state_dir, "quarantine")
 
     def fold(batch: DataFrame, epoch_id: int) -> None:
-        prices = payloads.parse_prices(batch).select(
-            "series_id", "metric", "ts", F.col("price_eur_mwh").alias("value"), "batch_seq",
-            F.col("payload_id").alias("row_id"))
-        demand = payloads.parse_demand(batch).select(
-            "series_id", "metric", "ts", F.col("value_mw").alias("value"), "batch_seq",
-            F.col("payload_id").alias("row_id"))
-        payloads.payload_rejects(batch).write.mode("append").partitionBy("feed").parquet(quarantine)
-        append_bronze(bronze_path, prices.unionByName(demand))
+        batch.persist()
+        try:
+            prices = payloads.parse_prices(batch).select(
+                "series_id", "metric", "ts", F.col("price_eur_mwh").alias("value"), "batch_seq",
+                F.col("payload_id").alias("row_id"))
+            demand = payloads.parse_demand(batch).select(
+                "series_id", "metric", "ts", F.col("value_mw").alias("value"), "batch_seq",
+                F.col("payload_id").alias("row_id"))
+            sinks.append(payloads.payload_rejects(batch), quarantine, ("feed",))
+            append_bronze(bronze_path, prices.unionByName(demand))
+        finally:
+            batch.unpersist()
 
     stream = (spark.readStream.schema(SCHEMAS["feed_payloads"])
               .option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir))
