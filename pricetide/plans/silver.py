@@ -21,9 +21,25 @@ SILVER_TABLES = {
 
 
 def silver_frame(t: Tables) -> DataFrame:
+    """The silver hourly table; the job's written copy when it made one."""
+    if "silver" in t.derived:
+        return t.derived["silver"]
     return silver.build_silver(t.grid_readings, t.weather_obs)
 
 
+def share_silver(t: Tables) -> DataFrame:
+    """Write the silver table once for a job whose branches all start from it.
+
+    Later ``silver_frame`` calls of the job read the written table, so the
+    current-row selection over the raw readings runs once per job rather than
+    once per branch.
+    """
+    if "silver" not in t.derived:
+        t.derived["silver"] = sinks.overwrite_and_read(silver_frame(t), lake_dir(t.spark, "silver_hourly"),
+                                                       ("series_id",))
+    return t.derived["silver"]
+
+
 def feature_frame(t: Tables) -> DataFrame:
     return features.build_features(silver_frame(t), t.generation_daily, t.holiday_days, t.series_catalog)
 

@@ -93,6 +93,8 @@ class Tables:
         self.spark = spark
         self.root = root
         self._cache: dict[str, DataFrame] = {}
+        # Tables a job derived and wrote once, for its other branches to read.
+        self.derived: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
