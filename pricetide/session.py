@@ -10,12 +10,13 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: instants are handled in UTC and converted to a
 # series' local zone explicitly, and AQE is on so that joins and partition
-# counts are re-planned at run time.
+# counts are re-planned at run time and hot partitions of a write are split.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
 }
 
 

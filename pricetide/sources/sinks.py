@@ -15,13 +15,27 @@ def with_month(df: DataFrame, ts: str = "ts") -> DataFrame:
     return df.withColumn("month", F.date_format(ts, "yyyy-MM"))
 
 
+def clustered(df: DataFrame, cols: tuple[str, ...]) -> DataFrame:
+    """Group rows by ``cols`` for a partitioned write without a skewed writer.
+
+    The rebalance hint shuffles by ``cols`` like ``repartition`` does, but
+    adaptive execution may split an oversized shuffle partition into
+    advisory-sized pieces and merge small ones, so no single task writes a
+    hot key alone.
+    """
+    return df.hint("rebalance", *cols)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: tuple[str, ...]) -> None:
     """Replace the partitions present in ``df``; other partitions stay untouched.
 
-    Rows are clustered by the partition columns first so that each partition
-    directory receives one file per write instead of one per task.
+    Rows are rebalanced by the partition columns first: each partition
+    directory receives one file per write instead of one per task, while a
+    partition value that holds a large share of the rows (a feed, a source
+    name, a run kind) is split by adaptive execution over several writers
+    instead of funnelling through one task.
     """
-    (df.repartition(*partition_cols).write.mode("overwrite")
+    (clustered(df, partition_cols).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
 
@@ -30,12 +44,12 @@ def append(df: DataFrame, path: str, partition_cols: tuple[str, ...] = (),
            cluster_cols: tuple[str, ...] | None = None) -> None:
     """Append rows; earlier files are never rewritten.
 
-    Partitioned appends are clustered first (by the partition columns unless
+    Partitioned appends are rebalanced first (by the partition columns unless
     ``cluster_cols`` names a finer key), so a write adds one file per touched
-    partition, or a few when a finer key spreads a large partition over tasks.
+    partition, or a few when a large partition is split over tasks.
     """
     if partition_cols:
-        (df.repartition(*(cluster_cols or partition_cols)).write.mode("append")
+        (clustered(df, cluster_cols or partition_cols).write.mode("append")
          .partitionBy(*partition_cols).parquet(path))
     else:
         df.write.mode("append").parquet(path)
