@@ -82,3 +82,17 @@ def overwrite_and_read(df: DataFrame, path: str, partition_cols: tuple[str, ...]
     schema = df.schema
     overwrite_partitions(df, path, partition_cols)
     return df.sparkSession.read.schema(schema).parquet(path).select(*df.columns)
+
+
+def stage(df: DataFrame, path: str) -> DataFrame:
+    """Write an intermediate result once and read it back with its schema.
+
+    For inputs that several branches of a job scan (a model matrix, exploded
+    training samples): the plan that makes them runs once, and each branch
+    starts from the written files instead of recomputing shuffles and windows.
+    The folder is not partitioned, so its file count does not grow with the
+    number of series.
+    """
+    schema = df.schema
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(schema).parquet(path).select(*df.columns)
