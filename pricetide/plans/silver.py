@@ -35,8 +35,7 @@ def share_silver(t: Tables) -> DataFrame:
     once per branch.
     """
     if "silver" not in t.derived:
-        t.derived["silver"] = sinks.overwrite_and_read(silver_frame(t), lake_dir(t.spark, "silver_hourly"),
-                                                       ("series_id",))
+        t.derived["silver"] = sinks.stage(silver_frame(t), lake_dir(t.spark, "silver_hourly"))
     return t.derived["silver"]
 
 
@@ -51,7 +50,7 @@ def feature_table(spark: SparkSession, t: Tables) -> DataFrame:
     models) start from the written table, so the bronze-to-gold pipeline runs
     once per job instead of once per branch.
     """
-    return sinks.overwrite_and_read(feature_frame(t), lake_dir(spark, "gold_training"), ("series_id",))
+    return sinks.stage(feature_frame(t), lake_dir(spark, "gold_training"))
 
 
 def build_silver_job(spark: SparkSession, tables_dir: str) -> DataFrame:
