@@ -28,19 +28,20 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder for lineage cuts and written tables.
+    """The shared folder for lineage cuts and written tables, any Hadoop path.
 
-    Read from ``spark.checkpoint.dir`` as configured for the cluster.  Only when
-    the setting is absent (a local run) is a fresh local folder created and
-    registered, so that nothing is ever written to a machine-local path on a
-    cluster that names its own shared folder.
+    It is the one named in ``spark.checkpoint.dir``, else the context's own
+    checkpoint folder.  A local session without either gets a new temporary
+    folder; on a cluster, where executors would not see it, that is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
+        if not context.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="pricetide-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "checkpoints"))
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(f"{root}/checkpoints")
     return root
 
 
