@@ -14,7 +14,7 @@ MAX_TRAINING_DOCS = 20_000
 #: Words that can have a weight: at most so many, in at least so many training documents, and as much more
 #: frequent in toxic or in clean texts as chance allows at this many standard deviations.
 VOCABULARY = 5_000
-MIN_DOCS = 10
+MIN_DOCS = 3
 DEVIATIONS = 5.0
 #: Distinct marker words from which a toxic text counts as grade 2 and 3.
 GRADE_MARKERS = (3, 6)
