@@ -12,6 +12,8 @@ SPACE_CHARS = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 
 MIN_WORDS = 50
+#: Length of the windows whose repetition counts.
+WINDOW_WORDS = 3
 MAX_REPEATED_PCT = 50
 
 #: A line is boilerplate of its host when more than this many of its documents, and this share of them, have it.
@@ -29,24 +31,27 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(text, SPACE_CLASS + "+"), lambda w: w != "")
 
 
-def repeated_words(words: Column, size: int = 3) -> Column:
-    """Words inside windows of ``size`` words that occur twice or more in the text, the first included.
-
-    Sorting the windows by hash brings equal ones together; their places, sorted
-    again, are then counted as a union of runs of ``size`` words.
-    """
+def run_hashes(words: Column, size: int = WINDOW_WORDS) -> Column:
+    """Hashes of all windows of ``size`` words."""
     shifted = [F.slice(words, k + 1, F.greatest(F.size(words) - (size - 1), F.lit(0))) for k in range(size)]
-    hashes = F.transform(F.arrays_zip(*shifted), lambda w: F.xxhash64(w))
-    placed = F.array_sort(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    neighbours = F.arrays_zip(
-        placed.alias("own"), F.concat(F.array(F.lit(None).cast("struct<h:bigint,i:int>")), placed).alias("before"),
-        F.slice(placed, 2, F.greatest(F.size(placed), F.lit(1))).alias("after"))
-    twice = F.filter(neighbours, lambda n: (n["own"]["h"] == n["before"]["h"]) | (n["own"]["h"] == n["after"]["h"]))
-    places = F.array_sort(F.transform(twice, lambda n: n["own"]["i"]))
-    union = F.aggregate(places, F.struct(F.lit(0).alias("n"), F.lit(-size).alias("last")),
-                        lambda a, p: F.struct((a["n"] + F.least(p - a["last"], F.lit(size))).alias("n"), p.alias("last")),
-                        lambda a: a["n"])
-    return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), union).otherwise(0).cast("long")
+    return F.transform(F.arrays_zip(*shifted), lambda w: F.xxhash64(w))
+
+
+def repeated_places(runs: Column) -> Column:
+    """Sorted places of hashes that occur twice or more: sorting by hash brings equal ones together."""
+    placed = F.sort_array(F.transform(runs, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    hashes = F.sort_array(runs)
+    neighbours = F.arrays_zip(placed.alias("own"), F.concat(F.array(F.lit(None).cast("long")), hashes).alias("before"),
+                              F.slice(hashes, 2, F.greatest(F.size(runs), F.lit(1))).alias("after"))
+    twice = F.filter(neighbours, lambda n: (n["own"]["h"] == n["before"]) | (n["own"]["h"] == n["after"]))
+    return F.when(F.size(F.array_distinct(runs)) < F.size(runs), F.sort_array(F.transform(twice, lambda n: n["own"]["i"])))
+
+
+def covered(places: Column, size: int = WINDOW_WORDS) -> Column:
+    """Words inside windows of ``size`` words at the sorted places, each counted once."""
+    further = F.zip_with(places, F.slice(places, 2, F.greatest(F.size(places), F.lit(1))),
+                         lambda a, b: F.least(F.coalesce(b - a, F.lit(size)), F.lit(size)))
+    return F.coalesce(F.aggregate(further, F.lit(0), lambda n, x: n + x), F.lit(0)).cast("long")
 
 
 def measured(docs: DataFrame, keep: list[str], text_col: str) -> DataFrame:
@@ -54,15 +59,18 @@ def measured(docs: DataFrame, keep: list[str], text_col: str) -> DataFrame:
     text = F.coalesce(F.col(text_col), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.translate(line, SPACE_CHARS, "") != "")
     plain = lambda line: F.trim(F.regexp_replace(F.lower(line), SPACE_CLASS + "+", " "))
-    length = lambda line: (F.length(line) - F.length(F.translate(line, " ", "")) + 1)
+    length = lambda line: (F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1)
+    # One step for each array that the next uses more than once, so that none is computed twice.
     return (docs.select(*keep, text.alias("_text"), _words(text).alias("_words"), lines.alias("_lines"))
+            .select("*", run_hashes(F.col("_words")).alias("_runs"), F.array_distinct("_lines").alias("_distinct"))
+            .select("*", repeated_places(F.col("_runs")).alias("_places"), F.transform("_distinct", plain).alias("_plain"))
             .select(*keep, F.size("_words").cast("long").alias("n_words"),
                     _without(F.col("_text"), SPACE_CHARS).cast("long").alias("word_chars"),
                     (F.length("_text") - _without(F.col("_text"), SYMBOLS)).cast("long").alias("n_symbols"),
-                    (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-                    repeated_words(F.col("_words")).alias("n_repeat_words"),
-                    F.transform(F.transform("_lines", plain),
-                                lambda x: F.struct(F.xxhash64(x).alias("line"), length(x).alias("words"))).alias("lines")))
+                    (F.size("_lines") - F.size("_distinct")).cast("long").alias("n_dup_lines"),
+                    covered(F.col("_places")).alias("n_repeat_words"),
+                    F.transform("_plain", lambda x: F.struct(F.xxhash64(x).alias("line"), length(x).alias("words")))
+                    .alias("lines")))
 
 
 def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", host_col: str = "source", text_col: str = "text",
