@@ -25,9 +25,12 @@ BASE, RATE = 1.001, 20.0
 LARGEST_REGISTER = 2**16 - 1
 
 #: A pair goes unverified only if its registers are this many times (as a logarithm) likelier below the limit.
-UNLIKELY = 14.0
-#: Members of a bucket that are compared with each other at once.
-BLOCK = 256
+UNLIKELY = 9.0
+#: Buckets of up to so many members are joined with themselves; in larger ones so many are compared at once.
+FEW, BLOCK = 8, 512
+
+#: Shingles that a task remembers while it verifies pairs.  Forgetting costs time, never correctness.
+REMEMBERED = 4_000_000
 
 _RNG = np.random.default_rng(7031)
 _FACTORS = _RNG.integers(0, 2**31, REGISTERS).astype(np.uint32) * np.uint32(2) + np.uint32(1)
@@ -92,7 +95,7 @@ def _matrix(sketches) -> np.ndarray:
 
 
 def likely_pairs(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The pairs (a, b) of nodes whose registers don't rule out a link."""
+    """The pairs (a, b) of nodes whose registers don't rule out a link, with the number of equal registers."""
     side = lambda x: nodes.select(F.col("node").alias(x), F.col("sketch").alias(f"sketch_{x}"),
                                   F.col("n_shingles").alias(f"size_{x}"))
 
@@ -100,10 +103,10 @@ def likely_pairs(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
         for f in frames:
             if len(f):
                 a, b = _matrix(f.sketch_a), _matrix(f.sketch_b)
-                yield f.loc[likely_linked((a > b).sum(axis=1), (a < b).sum(axis=1), f.size_a.to_numpy(),
-                                          f.size_b.to_numpy()), ["a", "b"]]
+                likely = likely_linked((a > b).sum(axis=1), (a < b).sum(axis=1), f.size_a.to_numpy(), f.size_b.to_numpy())
+                yield f.assign(same=(a == b).sum(axis=1)).loc[likely, ["a", "b", "same"]]
 
-    return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(run, "a binary, b binary")
+    return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(run, "a binary, b binary, same int")
 
 
 def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -111,16 +114,19 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets: dict[bytes, np.ndarray] = {}
+        held = 0
         for batch in batches:
             keep = []
             for a, b, text_a, text_b in zip(*[batch.column(c) for c in ("a", "b", "text_a", "text_b")]):
-                if len(sets) > 500:
+                if held > REMEMBERED:
                     sets.clear()
+                    held = 0
                 own = []
                 for node, text in ((a.as_py(), text_a), (b.as_py(), text_b)):
                     if node not in sets:
                         words = next(hashed_words(pa.array([text.as_py()], pa.string()), SPACED)).hashes
                         sets[node] = np.unique(shingle_hashes(words, SHINGLE_WORDS))
+                        held += len(sets[node])
                     own.append(sets[node])
                 common = len(np.intersect1d(*own, assume_unique=True))
                 keep.append(100 * common >= MIN_SIMILARITY_PCT * (len(own[0]) + len(own[1]) - common))
@@ -155,40 +161,46 @@ def connected(links: DataFrame) -> DataFrame:
 def open_pairs(members: DataFrame, labels: DataFrame, nodes: DataFrame) -> DataFrame:
     """Pairs in a common bucket that no chain of links joins yet and that may be linked.
 
-    Large buckets are dealt out as pairs of blocks, small ones many to a group, so
-    that a group has a bounded size; only pairs that pass the likelihood are emitted.
+    Buckets of a few members are joined with themselves.  Larger ones are dealt
+    out as pairs of blocks, so that a group has a bounded size, and only pairs that
+    pass the likelihood leave it.
     """
-    placed = (members.join(labels, "node", "left")
-              .select("bucket", "node", F.coalesce("label", "node").alias("label")))
+    placed = members.join(labels, "node", "left").select("bucket", "node", F.coalesce("label", "node").alias("label"))
     unsettled = (placed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("label").alias("x"), F.max("label").alias("y"))
-                 .where("x < y").select("bucket", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
-    rows = (placed.join(unsettled, "bucket").join(nodes.select("node", "sketch", "n_shingles"), "node")
+                 .where("x < y").select("bucket", "n"))
+    left = staged(placed.join(unsettled, "bucket"))
+
+    few = left.where(F.col("n") <= FEW).drop("n")
+    pairs = (few.withColumnsRenamed({"node": "a", "label": "x"}).join(few.withColumnsRenamed({"node": "b", "label": "y"}), "bucket")
+             .where("a < b and x != y").select("a", "b").distinct())
+
+    rows = (left.where(F.col("n") > FEW).join(nodes.select("node", "sketch", "n_shingles"), "node")
+            .withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
             .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .withColumn("block", F.struct(F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
-            .withColumn("dealt", F.when(F.col("blocks") > 1, F.xxhash64("bucket", "block"))
-                        .otherwise(F.pmod("bucket", F.lit(4096)))))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
 
     def compare(group: pa.Table) -> pa.Table:
-        a, b = [], []
-        frame = group.to_pandas()
-        for _, f in frame.groupby(["bucket", "i", "j"], sort=False):
-            registers, sizes = _matrix(f.sketch), f.n_shingles.to_numpy()
-            node, label, own = f.node.to_numpy(), f.label.to_numpy(), f.own.to_numpy()
-            across = f.i.iat[0] != f.j.iat[0]
-            for k in range(len(f) - 1):
-                rest = slice(k + 1, None)
-                ask = (label[rest] != label[k]) & ((own[rest] != own[k]) if across else True)
-                at = np.flatnonzero(ask) + k + 1
-                if len(at):
-                    greater, smaller = (registers[k] > registers[at]).sum(axis=1), (registers[k] < registers[at]).sum(axis=1)
-                    for x in at[likely_linked(greater, smaller, np.full(len(at), sizes[k]), sizes[at])]:
-                        a.append(min(node[k], node[x]))
-                        b.append(max(node[k], node[x]))
-        return pa.table({"a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary())})
-
-    return (rows.select("dealt", "bucket", "block.i", "block.j", "own", "node", "label", "sketch", "n_shingles")
-            .groupBy("dealt").applyInArrow(compare, "a binary, b binary").distinct())
+        f = group.to_pandas()
+        registers, sizes, node, own = _matrix(f.sketch), f.n_shingles.to_numpy(), f.node.to_numpy(), f.own.to_numpy()
+        label = pd.factorize(f.label)[0]
+        across = own.min() != own.max()
+        # Most members share one label by now; only the others can have open pairs.
+        waiting = label != np.bincount(label).argmax()
+        a, b, same = [], [], []
+        for k in np.flatnonzero(waiting):
+            ask = (label != label[k]) & ~(waiting & (np.arange(len(f)) < k))
+            at = np.flatnonzero(ask & (own != own[k]) if across else ask)
+            greater, smaller = (registers[k] > registers[at]).sum(axis=1), (registers[k] < registers[at]).sum(axis=1)
+            likely = likely_linked(greater, smaller, np.full(len(at), sizes[k]), sizes[at])
+            a += [node[k]] * int(likely.sum())
+            b += list(node[at[likely]])
+            same += (REGISTERS - greater - smaller)[likely].tolist()
+        return pa.table({"a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary()), "same": pa.array(same, pa.int32())})
+
+    dealt = (rows.select("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "node",
+                         "label", "sketch", "n_shingles")
+             .groupBy("bucket", "i", "j").applyInArrow(compare, "a binary, b binary, same int"))
+    return likely_pairs(pairs, nodes).union(dealt).distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -203,7 +215,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Equal sets become one node first, so copies cost nothing further.  Every
     bucket of a band then compares its members with one of them, which settles
-    most; members that links don't join yet are compared in blocks.
+    most; members that links don't join yet are compared with all others, the likeliest first.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     plain = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(text).alias("digest"))
@@ -225,10 +237,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = _node_texts(plain, nodes, members)
     links = staged(verified(led, texts))
     labels = connected(links)
-    rest = open_pairs(members, labels, nodes).join(links, ["a", "b"], "left_anti")
-    more = staged(verified(rest, texts))
-    if more.limit(1).count():
-        labels = connected(links.union(more))
+    open_ = staged(open_pairs(members, labels, nodes))
+    # The likeliest partners first: once they join a node to a group, its other pairs there are settled.
+    best = open_.join(open_.groupBy("a").agg(F.max("same").alias("most")), "a").where("same >= most - 3")
+    for pairs in (best, open_):
+        apart = (pairs.join(labels.withColumnsRenamed({"node": "a", "label": "x"}), "a", "left")
+                 .join(labels.withColumnsRenamed({"node": "b", "label": "y"}), "b", "left")
+                 .where(F.coalesce("x", "a") != F.coalesce("y", "b")).select("a", "b"))
+        more = staged(verified(apart, texts))
+        if more.limit(1).count():
+            links = links.union(more)
+            labels = connected(links)
 
     ids = nodes.select("node", "first.id").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     named = ids.join(ids.groupBy("label").agg(F.min("id").alias("component_id")), "label").select("node", "component_id")
