@@ -29,7 +29,9 @@ def day_ahead_report(points: DataFrame, events: DataFrame, grid: DataFrame, cata
     ranked = d.select("*", F.row_number().over(wd.orderBy("p50", "ts")).alias("_rb"),
                       F.row_number().over(wd.orderBy(F.col("p50").desc(), "ts")).alias("_rw"),
                       tt.add_hours(F.col("ts"), -24).alias("_prior"))
-    prior = (current_readings(grid.where(F.col("metric").isin("pvpc", "spot")))
+    near = F.col("ts").between(F.lit(day).cast("timestamp") - F.expr("INTERVAL 2 DAYS"),
+                               F.lit(day).cast("timestamp") + F.expr("INTERVAL 2 DAYS"))
+    prior = (current_readings(grid.where(F.col("metric").isin("pvpc", "spot") & near))
              .groupBy("series_id", F.col("ts").alias("_prior"))
              .agg(F.max(F.when(F.col("metric") == "pvpc", F.col("value"))).alias("prior_pvpc"),
                   F.max(F.when(F.col("metric") == "spot", F.col("value"))).alias("prior_spot")))

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pricetide.operators import ledger, reports, utility
+from pricetide.operators.silver import build_silver
 from pricetide.plans import defaults
 from pricetide.plans.bronze import tables
-from pricetide.plans.silver import silver_frame
 from pricetide.session import lake_dir
 from pricetide.sources import sinks
 
@@ -112,4 +112,8 @@ def status_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def market_context_job(spark: SparkSession, tables_dir: str, start: str = defaults.MARKET_START,
                        end: str = defaults.MARKET_END) -> DataFrame:
     t = tables(spark, tables_dir)
-    return reports.market_context(silver_frame(t), t.generation_daily, t.series_catalog, start, end)
+    # Only the readings of the asked hours take part in the current-row selection and the join.
+    asked = (F.col("ts") >= F.lit(start).cast("timestamp")) & (
+        F.col("ts") < F.lit(end).cast("timestamp") + F.expr("INTERVAL 1 HOUR"))
+    hours = build_silver(t.grid_readings.where(asked), t.weather_obs.where(asked))
+    return reports.market_context(hours, t.generation_daily, t.series_catalog, start, end)

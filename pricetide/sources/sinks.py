@@ -63,9 +63,17 @@ def read_partitioned(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
-def replace_run_rows(df: DataFrame, path: str, run_col: str = "run_id") -> None:
-    """Store rows grouped by run so that writing a run again replaces its rows."""
+def replace_run_rows(df: DataFrame, path: str, run_col: str = "run_id", run_ids: tuple[int, ...] = ()) -> None:
+    """Store rows grouped by run so that writing a run again replaces its rows.
+
+    ``run_ids`` names the runs being written; those without rows in ``df`` read
+    back empty afterwards.
+    """
     overwrite_partitions(df, path, (run_col,))
+    if run_ids:
+        filled = {r[0] for r in df.where(F.col(run_col).isin(*run_ids)).select(run_col).distinct().collect()}
+        for run_id in sorted({*run_ids} - filled):
+            df.where(F.lit(False)).drop(run_col).write.mode("overwrite").parquet(f"{path}/{run_col}={run_id}")
 
 
 def read_run(spark: SparkSession, path: str, run_id: int, run_col: str = "run_id") -> DataFrame:

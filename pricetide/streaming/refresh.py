@@ -90,7 +90,7 @@ def _run(stream: DataFrame, fold, state_dir: str) -> None:
     query.awaitTermination()
 
 
-def incremental_refresh(spark: SparkSession, landing_dir: str, state_dir: str, files_per_batch: int = 1) -> DataFrame:
+def incremental_refresh(spark: SparkSession, landing_dir: str, state_dir: str, files_per_batch: int = 200) -> DataFrame:
     """Fold landed grid-reading files into bronze and hourly silver; returns current silver.
 
     Running again with the same ``state_dir`` resumes from the checkpoint and
@@ -117,7 +117,7 @@ def incremental_refresh(spark: SparkSession, landing_dir: str, state_dir: str, f
 
 
 def payload_stream_ingest(spark: SparkSession, landing_dir: str, state_dir: str,
-                          files_per_batch: int = 1) -> DataFrame:
+                          files_per_batch: int = 200) -> DataFrame:
     """Parse landed grid payload files into current hourly price and demand values.
 
     Unusable payloads are appended to a quarantine log; parsed values go to

@@ -33,6 +33,15 @@ def test_replace_run_rows_rewrites_one_run(spark):
     assert sorted(r.p50 for r in sinks.read_run(spark, path, 2).collect()) == [20.0]
 
 
+def test_empty_batch_clears_its_run(spark):
+    path = tempfile.mkdtemp(prefix="runs-")
+    rows = spark.createDataFrame([(1, 10.0), (2, 20.0)], "run_id long, p50 double")
+    sinks.replace_run_rows(rows, path)
+    sinks.replace_run_rows(rows.where("run_id = 0"), path, run_ids=(1,))
+    assert sinks.read_run(spark, path, 1).count() == 0
+    assert [r.p50 for r in sinks.read_run(spark, path, 2).collect()] == [20.0]
+
+
 def test_hot_partition_value_is_split_over_writers(spark):
     configure(spark)
     previous = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
