@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from pricetide.llm.arrow import map_texts, read_texts, staged
+from pricetide.llm.arrow import map_texts, read_texts, staged, write_stage
 from pricetide.llm.words import SPACED, hashed_words, mixed, shingle_hashes
 
 SHINGLE_WORDS = 5
@@ -26,8 +25,12 @@ LARGEST_REGISTER = 2**16 - 1
 
 #: A pair goes unverified only if its registers are this many times (as a logarithm) likelier below the limit.
 UNLIKELY = 9.0
-#: Buckets of up to so many members are joined with themselves; in larger ones so many are compared at once.
-FEW, BLOCK = 8, 512
+#: Fewer equal registers than this occur in a pair at 75 % similarity with a chance of one in a billion.
+LEAST_EQUAL = REGISTERS // 2
+#: Buckets of up to so many members are joined with themselves.
+FEW = 8
+#: Larger ones are dealt out in blocks of about so many members, and of so many shingles, at most.
+BLOCK, BLOCK_SHINGLES = 512, 2_000_000
 
 #: Shingles that a task remembers while it verifies pairs.  Forgetting costs time, never correctness.
 REMEMBERED = 4_000_000
@@ -77,6 +80,12 @@ def likely_linked(greater: np.ndarray, smaller: np.ndarray, size_a: np.ndarray,
     ``greater`` and ``smaller`` count the registers in which the first set's value
     is above and below the second's; the sizes of the sets are known exactly.
     """
+    possible = REGISTERS - greater - smaller >= LEAST_EQUAL
+    possible[possible] = _likely(*(x[possible] for x in (greater, smaller, size_a, size_b)))
+    return possible
+
+
+def _likely(greater: np.ndarray, smaller: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
     share_a = (size_a / (size_a + size_b))[:, None]
     share_b = 1 - share_a
     chance = lambda x: -np.log1p(-np.clip(x, 1e-9, 1) * (BASE - 1) / BASE) / np.log(BASE)
@@ -95,7 +104,7 @@ def _matrix(sketches) -> np.ndarray:
 
 
 def likely_pairs(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The pairs (a, b) of nodes whose registers don't rule out a link, with the number of equal registers."""
+    """The pairs (a, b) of nodes whose registers don't rule out a link."""
     side = lambda x: nodes.select(F.col("node").alias(x), F.col("sketch").alias(f"sketch_{x}"),
                                   F.col("n_shingles").alias(f"size_{x}"))
 
@@ -104,9 +113,19 @@ def likely_pairs(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
             if len(f):
                 a, b = _matrix(f.sketch_a), _matrix(f.sketch_b)
                 likely = likely_linked((a > b).sum(axis=1), (a < b).sum(axis=1), f.size_a.to_numpy(), f.size_b.to_numpy())
-                yield f.assign(same=(a == b).sum(axis=1)).loc[likely, ["a", "b", "same"]]
+                yield f.loc[likely, ["a", "b"]]
+
+    return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(run, "a binary, b binary")
+
+
+def _shingles(text: str) -> np.ndarray:
+    words = next(hashed_words(pa.array([text], pa.string()), SPACED)).hashes
+    return np.unique(shingle_hashes(words, SHINGLE_WORDS))
+
 
-    return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(run, "a binary, b binary, same int")
+def _linked(a: np.ndarray, b: np.ndarray) -> bool:
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * common >= MIN_SIMILARITY_PCT * (len(a) + len(b) - common)
 
 
 def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -124,12 +143,10 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 own = []
                 for node, text in ((a.as_py(), text_a), (b.as_py(), text_b)):
                     if node not in sets:
-                        words = next(hashed_words(pa.array([text.as_py()], pa.string()), SPACED)).hashes
-                        sets[node] = np.unique(shingle_hashes(words, SHINGLE_WORDS))
+                        sets[node] = _shingles(text.as_py())
                         held += len(sets[node])
                     own.append(sets[node])
-                common = len(np.intersect1d(*own, assume_unique=True))
-                keep.append(100 * common >= MIN_SIMILARITY_PCT * (len(own[0]) + len(own[1]) - common))
+                keep.append(_linked(*own))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     side = lambda x: texts.select(F.col("node").alias(x), F.col("text").alias(f"text_{x}"))
@@ -141,66 +158,125 @@ def connected(links: DataFrame) -> DataFrame:
     """(node, label) of all linked nodes; the label is the smallest node reachable.
 
     Every round takes the smallest label among the neighbours and then that
-    label's own label, so chains shorten by half or more each time.
+    label's own label, so chains shorten by half or more each time.  Rounds are
+    written as tables, whose sizes are known: a checkpoint keeps the estimate of
+    its joins, a product whose digits would triple with every round.
     """
-    both = staged(links.union(links.select("b", "a")).distinct())
-    labels = staged(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near"))
-                    .select("node", F.least("node", "near").alias("label")))
+    both = write_stage(links.union(links.select("b", "a")).distinct(), "links")
+    labels = write_stage(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near"))
+                         .select("node", F.least("node", "near").alias("label")), "labels")
     while True:
         near = (both.join(labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node"))
                 .agg(F.min("label").alias("near")))
         lower = labels.join(near, "node").select("node", F.least("label", "near").alias("label"), F.col("label").alias("old"))
         own = labels.select(F.col("node").alias("label"), F.col("label").alias("next"))
-        stepped = staged(lower.join(own, "label").select("node", F.least("label", "next").alias("label"), "old"))
+        stepped = write_stage(lower.join(own, "label").select("node", F.least("label", "next").alias("label"), "old"), "labels")
         changed = stepped.where("label < old").limit(1).count()
         labels = stepped.select("node", "label")
         if not changed:
             return labels
 
 
-def open_pairs(members: DataFrame, labels: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Pairs in a common bucket that no chain of links joins yet and that may be linked.
+def _open_within(f: pd.DataFrame, label: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(member, partners, equal registers) of the possible links between labels in one dealt-out group.
+
+    Each pair comes once, and only in the first bucket that it shares.  ``label``
+    may change between steps; members that have the same one by then are left out.
+    """
+    registers, sizes, own = _matrix(f.sketch), f.n_shingles.to_numpy(), f.own.to_numpy()
+    bands = lambda equal: equal.reshape(-1, BANDS, BAND_REGISTERS).all(axis=2).argmax(axis=1)
+    here = bands((registers == registers[0]).all(axis=0))[0]
+    across, place = own.min() != own.max(), np.arange(len(f))
+    # Most members share one label by now; only the others can have open pairs.
+    waiting = label != np.bincount(label).argmax()
+    for k in np.flatnonzero(waiting):
+        ask = (label != label[k]) & ~(waiting & (place < k))
+        at = np.flatnonzero(ask & (own != own[k]) if across else ask)
+        greater, smaller = (registers[k] > registers[at]).sum(axis=1), (registers[k] < registers[at]).sum(axis=1)
+        at = at[likely_linked(greater, smaller, np.full(len(at), sizes[k]), sizes[at])]
+        equal = registers[k] == registers[at]
+        first = bands(equal) == here
+        if first.any():
+            yield k, at[first], equal.sum(axis=1)[first]
+
+
+def _likeliest(group: pa.Table) -> pa.Table:
+    """The members with possible links to another label, each with its likeliest partner."""
+    f = group.to_pandas()
+    most, partner = np.zeros(len(f), np.int32), np.zeros(len(f), np.int64)
+    for k, at, same in _open_within(f, pd.factorize(f.label)[0]):
+        best = same.argmax()
+        if same[best] > most[k]:
+            most[k], partner[k] = same[best], at[best]
+        closer = same > most[at]
+        most[at[closer]], partner[at[closer]] = same[closer], k
+    found = np.flatnonzero(most)
+    return (group.select(["bucket", "i", "j", "own", "node"]).take(found)
+            .append_column("partner", group.column("node").take(partner[found]).cast(pa.binary()))
+            .append_column("same", pa.array(most[found], pa.int32())))
+
+
+def _links_within(group: pa.Table) -> pa.Table:
+    """Verified links that join the labels of one group, the likeliest tried first; joined labels need no more."""
+    f = group.to_pandas()
+    label, sets, a, b = pd.factorize(f.label)[0], [_shingles(x) for x in f.text], [], []
+    for k, at, same in _open_within(f, label):
+        for other in at[np.argsort(-same, kind="stable")]:
+            if label[other] != label[k] and _linked(sets[k], sets[other]):
+                label[label == label[other]] = label[k]
+                a.append(f.node[k])
+                b.append(f.node[other])
+    return pa.table({"a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary())})
+
+
+def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows with their node's label, which is the node itself where it has no links."""
+    return rows.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+
+
+def _unsettled(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Keys of the groups with more than one label, with their numbers of members and shingles."""
+    return (rows.groupBy(*keys).agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"),
+                                    F.min("label").alias("x"), F.max("label").alias("y"))
+            .where("x < y").drop("x", "y"))
+
+
+def settle_buckets(members: DataFrame, links: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Labels of all linked nodes once every possible link within a bucket is verified or needless.
 
     Buckets of a few members are joined with themselves.  Larger ones are dealt
-    out as pairs of blocks, so that a group has a bounded size, and only pairs that
-    pass the likelihood leave it.
+    out as pairs of blocks, so that a group has a bounded size.  Each member's
+    likeliest partner comes first, which joins most; groups that still have
+    several labels are then verified in place, so that no list of pairs leaves them.
     """
-    placed = members.join(labels, "node", "left").select("bucket", "node", F.coalesce("label", "node").alias("label"))
-    unsettled = (placed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("label").alias("x"), F.max("label").alias("y"))
-                 .where("x < y").select("bucket", "n"))
-    left = staged(placed.join(unsettled, "bucket"))
+    labels = connected(links)
+    placed = _labelled(members, labels)
+    left = staged(placed.join(_unsettled(placed, ["bucket"]), "bucket"))
 
-    few = left.where(F.col("n") <= FEW).drop("n")
+    few = left.where(F.col("n") <= FEW).select("bucket", "node", "label")
     pairs = (few.withColumnsRenamed({"node": "a", "label": "x"}).join(few.withColumnsRenamed({"node": "b", "label": "y"}), "bucket")
              .where("a < b and x != y").select("a", "b").distinct())
 
-    rows = (left.where(F.col("n") > FEW).join(nodes.select("node", "sketch", "n_shingles"), "node")
-            .withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
-            .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
-
-    def compare(group: pa.Table) -> pa.Table:
-        f = group.to_pandas()
-        registers, sizes, node, own = _matrix(f.sketch), f.n_shingles.to_numpy(), f.node.to_numpy(), f.own.to_numpy()
-        label = pd.factorize(f.label)[0]
-        across = own.min() != own.max()
-        # Most members share one label by now; only the others can have open pairs.
-        waiting = label != np.bincount(label).argmax()
-        a, b, same = [], [], []
-        for k in np.flatnonzero(waiting):
-            ask = (label != label[k]) & ~(waiting & (np.arange(len(f)) < k))
-            at = np.flatnonzero(ask & (own != own[k]) if across else ask)
-            greater, smaller = (registers[k] > registers[at]).sum(axis=1), (registers[k] < registers[at]).sum(axis=1)
-            likely = likely_linked(greater, smaller, np.full(len(at), sizes[k]), sizes[at])
-            a += [node[k]] * int(likely.sum())
-            b += list(node[at[likely]])
-            same += (REGISTERS - greater - smaller)[likely].tolist()
-        return pa.table({"a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary()), "same": pa.array(same, pa.int32())})
-
-    dealt = (rows.select("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "node",
-                         "label", "sketch", "n_shingles")
-             .groupBy("bucket", "i", "j").applyInArrow(compare, "a binary, b binary, same int"))
-    return likely_pairs(pairs, nodes).union(dealt).distinct()
+    blocks = F.greatest(F.ceil(F.col("n") / BLOCK), F.ceil(F.col("shingles") / BLOCK_SHINGLES)).cast("int")
+    dealt = (left.where(F.col("n") > FEW).join(nodes.select("node", "sketch"), "node").withColumn("blocks", blocks)
+             .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "node",
+                     "label", "sketch", "n_shingles"))
+    group = ["bucket", "i", "j"]
+    possible = staged(dealt.groupBy(*group).applyInArrow(
+        _likeliest, "bucket long, i int, j int, own int, node binary, partner binary, same int"))
+    best = possible.groupBy("node").agg(F.max_by("partner", "same").alias("partner")).select(
+        F.least("node", "partner").alias("a"), F.greatest("node", "partner").alias("b"))
+    more = staged(verified(likely_pairs(pairs, nodes).union(best).distinct(), texts))
+    if more.limit(1).count():
+        links = links.union(more)
+        labels = connected(links)
+
+    still = _labelled(possible.drop("partner", "same"), labels).join(nodes.select("node", "sketch", "n_shingles"), "node")
+    still = still.join(_unsettled(still, group).select(*group), group).join(texts, "node")
+    last = staged(still.groupBy(*group).applyInArrow(_links_within, "a binary, b binary"))
+    return connected(links.union(last)) if last.limit(1).count() else labels
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -215,7 +291,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Equal sets become one node first, so copies cost nothing further.  Every
     bucket of a band then compares its members with one of them, which settles
-    most; members that links don't join yet are compared with all others, the likeliest first.
+    most; members that links don't join yet are compared with all others.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     plain = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(text).alias("digest"))
@@ -226,7 +302,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                    .agg(first.alias("first"), F.first("sketch").alias("sketch"), F.first("n_shingles").alias("n_shingles")))
 
     width = 2 * BAND_REGISTERS
-    banded = nodes.select("node", F.explode(F.array(*[
+    banded = nodes.select("node", "n_shingles", F.explode(F.array(*[
         F.xxhash64(F.lit(k), F.substring("sketch", 1 + k * width, width)) for k in range(BANDS)])).alias("bucket"))
     order = F.xxhash64("node", "bucket")
     shared = banded.groupBy("bucket").agg(F.count("*").alias("n"), F.min_by("node", order).alias("leader")).where("n > 1")
@@ -236,20 +312,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct(), nodes)
     texts = _node_texts(plain, nodes, members)
     links = staged(verified(led, texts))
-    labels = connected(links)
-    open_ = staged(open_pairs(members, labels, nodes))
-    # The likeliest partners first: once they join a node to a group, its other pairs there are settled.
-    best = open_.join(open_.groupBy("a").agg(F.max("same").alias("most")), "a").where("same >= most - 3")
-    for pairs in (best, open_):
-        apart = (pairs.join(labels.withColumnsRenamed({"node": "a", "label": "x"}), "a", "left")
-                 .join(labels.withColumnsRenamed({"node": "b", "label": "y"}), "b", "left")
-                 .where(F.coalesce("x", "a") != F.coalesce("y", "b")).select("a", "b"))
-        more = staged(verified(apart, texts))
-        if more.limit(1).count():
-            links = links.union(more)
-            labels = connected(links)
-
-    ids = nodes.select("node", "first.id").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    labels = settle_buckets(members.select("bucket", "node", "n_shingles"), links, nodes, texts)
+
+    ids = _labelled(nodes.select("node", "first.id"), labels)
     named = ids.join(ids.groupBy("label").agg(F.min("id").alias("component_id")), "label").select("node", "component_id")
     return (rows.select("id", "n_shingles", "node").join(named, "node", "left")
             .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
