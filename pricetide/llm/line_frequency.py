@@ -16,9 +16,8 @@ MIN_WORDS = 50
 WINDOW_WORDS = 3
 MAX_REPEATED_PCT = 50
 
-#: A line is boilerplate of its host when more than this many of its documents, and this share of them, have it.
+#: A line is boilerplate of its host when more than this many of its documents have it, however large the host is.
 MAX_LINE_DOCS = 20
-MAX_LINE_SHARE = 0.01
 #: A document is depleted when less than this share of its words is left without boilerplate.
 MIN_LEFT_SHARE = 0.3
 
@@ -74,16 +73,14 @@ def measured(docs: DataFrame, keep: list[str], text_col: str) -> DataFrame:
 
 
 def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", host_col: str = "source", text_col: str = "text",
-                     max_line_docs: int = MAX_LINE_DOCS, max_line_share: float = MAX_LINE_SHARE,
-                     min_left_share: float = MIN_LEFT_SHARE) -> DataFrame:
+                     max_line_docs: int = MAX_LINE_DOCS, min_left_share: float = MIN_LEFT_SHARE) -> DataFrame:
     """Counts of every whole text and whether the document is kept.
 
     ``base_failed`` marks texts of fewer than 50 words or with more than half of
     their words in repeated windows.  Of the others, those go whose lines are
     mostly boilerplate: lower-cased lines with single spaces that more than
-    ``max_line_docs`` distinct documents of a host, and more than
-    ``max_line_share`` of them, have.  ``n_boilerplate_words`` are the words in
-    such lines.
+    ``max_line_docs`` distinct documents of a host have.  ``n_boilerplate_words``
+    are the words in such lines.
 
     One row per input row; a repeated row counts as one document.  A null text
     has no words; documents without a host form a host of their own.
@@ -92,12 +89,10 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", host_col: str = "s
                   .withColumn("row", F.monotonically_increasing_id()))
     host, doc = F.coalesce(F.col(host_col).cast("string"), F.lit("")), F.xxhash64(id_col)
     lines = rows.select("row", doc.alias("doc"), host.alias("host"), F.inline("lines"))
-    sizes = rows.groupBy(host.alias("host")).agg(F.count_distinct(doc).alias("docs"))
     # Rows bound the distinct documents from above, so only lines in many rows need the exact count.
     often = lines.groupBy("host", "line").count().where(F.col("count") > max_line_docs).drop("count")
     common = (lines.join(often, ["host", "line"], "left_semi").groupBy("host", "line", "doc").agg(F.lit(1))
-              .groupBy("host", "line").agg(F.count("*").alias("n")).join(sizes, "host")
-              .where((F.col("n") > max_line_docs) & (F.col("n") > max_line_share * F.col("docs"))))
+              .groupBy("host", "line").count().where(F.col("count") > max_line_docs))
     removed = (lines.join(common, ["host", "line"], "left_semi").groupBy("row")
                .agg(F.sum("words").alias("n_boilerplate_words")))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PCT * F.col("n_words"))

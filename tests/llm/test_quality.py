@@ -40,3 +40,12 @@ def test_documents_of_boilerplate_go(spark):
     kept = {r.doc_id: r.kept for r in quality_verdicts(table).collect()}
     assert not any(kept[i] for i in range(30)) and kept[100] and kept[101] and kept[102]
     assert sorted(r.doc_id for r in drop_rejected(table).collect()) == [100, 101, 102]
+
+
+def test_common_lines_count_in_hosts_of_any_size(spark):
+    """A host made up for the test: 25 of its 3,000 documents share a passage, which is under one in a hundred."""
+    passage = " ".join(f"shared{k}" for k in range(12))
+    own = lambda i: " ".join(f"word{i}x{k}" for k in range(60))
+    rows = [(i, "host", own(i) + ("\n" + passage if i < 25 else "")) for i in range(3000)]
+    found = quality_verdicts(spark.createDataFrame(rows, "doc_id long, source string, text string"))
+    assert {r.doc_id: r.n_boilerplate_words for r in found.where("n_boilerplate_words > 0").collect()} == dict.fromkeys(range(25), 12)
