@@ -54,19 +54,19 @@ def covered(places: Column, size: int = WINDOW_WORDS) -> Column:
 
 
 def measured(docs: DataFrame, keep: list[str], text_col: str) -> DataFrame:
-    """Columns ``keep`` with the counts of each whole text and its distinct lines' hashes and lengths in words."""
+    """Columns ``keep`` with the counts of each whole text and the hash and length in words of every line in it."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.translate(line, SPACE_CHARS, "") != "")
     plain = lambda line: F.trim(F.regexp_replace(F.lower(line), SPACE_CLASS + "+", " "))
     length = lambda line: (F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1)
     # One step for each array that the next uses more than once, so that none is computed twice.
     return (docs.select(*keep, text.alias("_text"), _words(text).alias("_words"), lines.alias("_lines"))
-            .select("*", run_hashes(F.col("_words")).alias("_runs"), F.array_distinct("_lines").alias("_distinct"))
-            .select("*", repeated_places(F.col("_runs")).alias("_places"), F.transform("_distinct", plain).alias("_plain"))
+            .select("*", run_hashes(F.col("_words")).alias("_runs"), F.transform("_lines", plain).alias("_plain"))
+            .select("*", repeated_places(F.col("_runs")).alias("_places"))
             .select(*keep, F.size("_words").cast("long").alias("n_words"),
                     _without(F.col("_text"), SPACE_CHARS).cast("long").alias("word_chars"),
                     (F.length("_text") - _without(F.col("_text"), SYMBOLS)).cast("long").alias("n_symbols"),
-                    (F.size("_lines") - F.size("_distinct")).cast("long").alias("n_dup_lines"),
+                    (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
                     covered(F.col("_places")).alias("n_repeat_words"),
                     F.transform("_plain", lambda x: F.struct(F.xxhash64(x).alias("line"), length(x).alias("words")))
                     .alias("lines")))
@@ -80,7 +80,7 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", host_col: str = "s
     their words in repeated windows.  Of the others, those go whose lines are
     mostly boilerplate: lower-cased lines with single spaces that more than
     ``max_line_docs`` distinct documents of a host have.  ``n_boilerplate_words``
-    are the words in such lines.
+    are the words in such lines, as often as the text has them.
 
     One row per input row; a repeated row counts as one document.  A null text
     has no words; documents without a host form a host of their own.

@@ -49,3 +49,13 @@ def test_common_lines_count_in_hosts_of_any_size(spark):
     rows = [(i, "host", own(i) + ("\n" + passage if i < 25 else "")) for i in range(3000)]
     found = quality_verdicts(spark.createDataFrame(rows, "doc_id long, source string, text string"))
     assert {r.doc_id: r.n_boilerplate_words for r in found.where("n_boilerplate_words > 0").collect()} == dict.fromkeys(range(25), 12)
+
+
+def test_repeated_boilerplate_counts_every_time(spark):
+    """Pages made up for the test: of 100 words, a menu line that comes four times and other menu lines leave 25."""
+    line = lambda name, n: " ".join(f"{name}{k}" for k in range(n))
+    menu = [line("top", 10), line("side", 20), line("foot", 15)]
+    page = "\n".join([menu[0], menu[1], menu[0].upper(), line("own", 25), menu[0], menu[2], "  " + menu[0]])
+    rows = [(i, "host", "\n".join(menu)) for i in range(25)] + [(100, "host", page)]
+    found = quality_verdicts(spark.createDataFrame(rows, "doc_id long, source string, text string")).where("doc_id = 100").first()
+    assert (found.n_words, found.n_boilerplate_words, found.base_failed, found.kept) == (100, 75, False, False)
