@@ -20,8 +20,8 @@ from pricetide.llm.near_duplicates import keep_one_of_each
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return drop_rejected(docs)
+    """Documents that pass the quality rules, without the lines that many documents of their source share."""
+    return with_length(drop_rejected(docs))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -67,5 +67,13 @@ def write_stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The rows written once with a key of their own, ``_row``, by which results find back to them.
+
+    Ids may be missing or repeated; a key that is not written could differ at the next read.
+    """
+    return write_stage(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+
+
 def strings(arr: pa.Array) -> list[str]:
     return pc.fill_null(arr, "").to_pylist()

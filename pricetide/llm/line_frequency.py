@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from pricetide.llm.arrow import read_texts, staged
+from pricetide.llm.arrow import numbered, read_texts, staged
 
 #: White space between words, as a character class and as the characters themselves.
 SPACE_CLASS = r"[\x20\x09-\x0D]"
@@ -54,22 +54,50 @@ def covered(places: Column, size: int = WINDOW_WORDS) -> Column:
 
 
 def measured(docs: DataFrame, keep: list[str], text_col: str) -> DataFrame:
-    """Columns ``keep`` with the counts of each whole text and the hash and length in words of every line in it."""
+    """Columns ``keep`` with the counts of each whole text and the place, hash and length in words of every line."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda line: F.translate(line, SPACE_CHARS, "") != "")
     plain = lambda line: F.trim(F.regexp_replace(F.lower(line), SPACE_CLASS + "+", " "))
     length = lambda line: (F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1)
     # One step for each array that the next uses more than once, so that none is computed twice.
-    return (docs.select(*keep, text.alias("_text"), _words(text).alias("_words"), lines.alias("_lines"))
-            .select("*", run_hashes(F.col("_words")).alias("_runs"), F.transform("_lines", plain).alias("_plain"))
+    return (docs.select(*keep, text.alias("_text"), _words(text).alias("_words"), F.split(text, "\n").alias("_split"))
+            .select("*", run_hashes(F.col("_words")).alias("_runs"), F.transform("_split", plain).alias("_plain"),
+                    F.filter("_split", lambda line: F.translate(line, SPACE_CHARS, "") != "").alias("_lines"))
             .select("*", repeated_places(F.col("_runs")).alias("_places"))
             .select(*keep, F.size("_words").cast("long").alias("n_words"),
                     _without(F.col("_text"), SPACE_CHARS).cast("long").alias("word_chars"),
                     (F.length("_text") - _without(F.col("_text"), SYMBOLS)).cast("long").alias("n_symbols"),
                     (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
                     covered(F.col("_places")).alias("n_repeat_words"),
-                    F.transform("_plain", lambda x: F.struct(F.xxhash64(x).alias("line"), length(x).alias("words")))
-                    .alias("lines")))
+                    F.filter(F.transform("_plain", lambda x, i: F.struct(
+                        i.alias("place"), F.xxhash64(x).alias("line"), length(x).alias("words"))),
+                        lambda x: x["line"] != F.xxhash64(F.lit(""))).alias("lines")))
+
+
+def without_lines(text: Column, lines: Column, places: Column) -> Column:
+    """The text without the lines at the sorted places (from 0); ``lines`` are all its lines."""
+    after = F.concat(F.array(F.lit(-1)), places)
+    before = F.concat(places, F.array(F.size(lines)))
+    left = F.flatten(F.zip_with(after, before, lambda a, b: F.slice(lines, a + 2, b - a - 1)))
+    return F.when(F.size(places) > 0, F.array_join(left, "\n")).otherwise(text)
+
+
+def _judged(docs: DataFrame, row: Column, id_col: str, host_col: str, text_col: str, max_line_docs: int = MAX_LINE_DOCS,
+            min_left_share: float = MIN_LEFT_SHARE) -> DataFrame:
+    """Counts and verdict of each row under its key, with the places of its boilerplate lines, null without any."""
+    rows = staged(measured(docs.select(row.alias("_row"), id_col, host_col, text_col), ["_row", id_col, host_col], text_col))
+    host, doc = F.coalesce(F.col(host_col).cast("string"), F.lit("")), F.xxhash64(id_col)
+    lines = rows.select("_row", doc.alias("doc"), host.alias("host"), F.inline("lines"))
+    # Rows bound the distinct documents from above, so only lines in many rows need the exact count.
+    often = lines.groupBy("host", "line").count().where(F.col("count") > max_line_docs).drop("count")
+    common = (lines.join(often, ["host", "line"], "left_semi").groupBy("host", "line", "doc").agg(F.lit(1))
+              .groupBy("host", "line").count().where(F.col("count") > max_line_docs))
+    removed = (lines.join(common, ["host", "line"], "left_semi").groupBy("_row")
+               .agg(F.sum("words").alias("_gone"), F.sort_array(F.collect_list("place")).alias("_places")))
+    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PCT * F.col("n_words"))
+    gone = F.coalesce("_gone", F.lit(0)).cast("long")
+    return (rows.drop("lines").join(removed, "_row", "left")
+            .withColumns({"base_failed": failed, "n_boilerplate_words": gone,
+                          "kept": ~failed & (F.col("n_words") - gone >= min_left_share * F.col("n_words"))}))
 
 
 def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", host_col: str = "source", text_col: str = "text",
@@ -85,30 +113,21 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", host_col: str = "s
     One row per input row; a repeated row counts as one document.  A null text
     has no words; documents without a host form a host of their own.
     """
-    rows = staged(measured(docs.select(id_col, host_col, text_col), [id_col, host_col], text_col)
-                  .withColumn("row", F.monotonically_increasing_id()))
-    host, doc = F.coalesce(F.col(host_col).cast("string"), F.lit("")), F.xxhash64(id_col)
-    lines = rows.select("row", doc.alias("doc"), host.alias("host"), F.inline("lines"))
-    # Rows bound the distinct documents from above, so only lines in many rows need the exact count.
-    often = lines.groupBy("host", "line").count().where(F.col("count") > max_line_docs).drop("count")
-    common = (lines.join(often, ["host", "line"], "left_semi").groupBy("host", "line", "doc").agg(F.lit(1))
-              .groupBy("host", "line").count().where(F.col("count") > max_line_docs))
-    removed = (lines.join(common, ["host", "line"], "left_semi").groupBy("row")
-               .agg(F.sum("words").alias("n_boilerplate_words")))
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PCT * F.col("n_words"))
-    gone = F.coalesce("n_boilerplate_words", F.lit(0))
-    return (rows.drop("lines").join(removed, "row", "left")
-            .select(id_col, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                    failed.alias("base_failed"),
-                    (~failed & (F.col("n_words") - gone >= min_left_share * F.col("n_words"))).alias("kept"),
-                    gone.cast("long").alias("n_boilerplate_words")))
+    judged = _judged(docs, F.monotonically_increasing_id(), id_col, host_col, text_col, max_line_docs, min_left_share)
+    return judged.select(id_col, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+                         "kept", "n_boilerplate_words")
 
 
 def drop_rejected(docs: DataFrame, id_col: str = "doc_id", host_col: str = "source",
                   text_col: str = "text") -> DataFrame:
-    """The documents without the rejected ones; all columns stay, and so do rows without an id."""
-    rejected = quality_verdicts(docs, id_col, host_col, text_col).where(~F.col("kept")).select(id_col).distinct()
-    return docs.join(rejected, id_col, "left_anti")
+    """The rows that are kept, their texts without boilerplate lines; other lines, their order and all columns stay."""
+    rows = numbered(docs)
+    judged = _judged(rows, F.col("_row"), id_col, host_col, text_col)
+    changes = judged.where(~F.col("kept") | F.col("_places").isNotNull()).select("_row", F.col("kept").alias("_kept"), "_places")
+    text = without_lines(F.col(text_col), F.col("_lines"), F.col("_places"))
+    return (rows.join(changes, "_row", "left").where(F.coalesce("_kept", F.lit(True)))
+            .withColumn("_lines", F.when(F.col("_places").isNotNull(), F.split(text_col, "\n")))
+            .withColumn(text_col, text).select(*docs.columns))
 
 
 def quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:

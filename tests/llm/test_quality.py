@@ -59,3 +59,23 @@ def test_repeated_boilerplate_counts_every_time(spark):
     rows = [(i, "host", "\n".join(menu)) for i in range(25)] + [(100, "host", page)]
     found = quality_verdicts(spark.createDataFrame(rows, "doc_id long, source string, text string")).where("doc_id = 100").first()
     assert (found.n_words, found.n_boilerplate_words, found.base_failed, found.kept) == (100, 75, False, False)
+
+
+def test_kept_texts_lose_their_boilerplate_lines(spark):
+    """Pages made up for the test: a menu stands before, between and behind the lines of their own."""
+    own = lambda i, part: " ".join(f"word{i}{part}{k}" for k in range(40))
+    text = lambda i: f"Home and  News\n\n {own(i, 'a')} \nhome AND news\nAbout us\n{own(i, 'b')}\n\nabout us "
+    rows = [(i, "host", text(i), i) for i in range(25)] + [(50, "other", text(50), 50), (51, "host", own(51, "a") + "\n\n" + own(51, "b"), 51)]
+    table = spark.createDataFrame(rows, "doc_id long, source string, text string, kept long")
+    found = drop_rejected(table)
+    assert found.columns == table.columns
+    expected = [(i, f"\n {own(i, 'a')} \n{own(i, 'b')}\n", i) for i in range(25)] + [(r[0], r[2], r[3]) for r in rows[25:]]
+    assert by_row(found, "doc_id", "text", "kept") == sorted(expected, key=repr)
+
+
+def test_verdicts_apply_to_rows(spark):
+    """Rows made up for the test: a clean and a short text under one id, and both without an id."""
+    clean = lambda name: " ".join(f"{name}{k}" for k in range(60))
+    rows = [(1, "host", clean("a")), (1, "host", "short"), (None, "host", clean("b")), (None, "host", "short too")]
+    found = drop_rejected(spark.createDataFrame(rows, "doc_id long, source string, text string"))
+    assert by_row(found, "doc_id", "text") == sorted([(1, clean("a")), (None, clean("b"))], key=repr)
