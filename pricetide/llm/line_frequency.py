@@ -84,9 +84,11 @@ def without_lines(text: Column, lines: Column, places: Column) -> Column:
 def _judged(docs: DataFrame, row: Column, id_col: str, host_col: str, text_col: str, max_line_docs: int = MAX_LINE_DOCS,
             min_left_share: float = MIN_LEFT_SHARE) -> DataFrame:
     """Counts and verdict of each row under its key, with the places of its boilerplate lines, null without any."""
-    rows = staged(measured(docs.select(row.alias("_row"), id_col, host_col, text_col), ["_row", id_col, host_col], text_col))
-    host, doc = F.coalesce(F.col(host_col).cast("string"), F.lit("")), F.xxhash64(id_col)
-    lines = rows.select("_row", doc.alias("doc"), host.alias("host"), F.inline("lines"))
+    # Ids may be missing or repeated, so a document is its id and text.
+    own = docs.select(row.alias("_row"), F.xxhash64(id_col, text_col).alias("_doc"), id_col, host_col, text_col)
+    rows = staged(measured(own, ["_row", "_doc", id_col, host_col], text_col))
+    host = F.coalesce(F.col(host_col).cast("string"), F.lit(""))
+    lines = rows.select("_row", F.col("_doc").alias("doc"), host.alias("host"), F.inline("lines"))
     # Rows bound the distinct documents from above, so only lines in many rows need the exact count.
     often = lines.groupBy("host", "line").count().where(F.col("count") > max_line_docs).drop("count")
     common = (lines.join(often, ["host", "line"], "left_semi").groupBy("host", "line", "doc").agg(F.lit(1))

@@ -9,7 +9,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from pricetide.llm.arrow import map_texts, read_texts, staged, write_stage
+from pricetide.llm.arrow import map_texts, numbered, read_texts, staged, write_stage
 from pricetide.llm.words import SPACED, hashed_words, mixed, shingle_hashes
 
 SHINGLE_WORDS = 5
@@ -288,14 +288,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``kept`` where that is the document's own.  Texts without words, null ones
     among them, have an empty set and are linked with nothing; documents without
     an id link others but never name a component.
+    """
+    return (_components(docs, [], id_col, text_col)
+            .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
+            .withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id"))))
+
+
+def _components(docs: DataFrame, keep: list[str], id_col: str, text_col: str) -> DataFrame:
+    """Columns ``keep`` of every row with id, n_shingles, and its component's label and smallest id.
 
     Equal sets become one node first, so copies cost nothing further.  Every
     bucket of a band then compares its members with one of them, which settles
     most; members that links don't join yet are compared with all others.
+    Texts without words have neither label nor component_id.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    plain = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(text).alias("digest"))
-    rows = staged(map_texts(plain, ["id", "digest"], "text", "n_shingles long, node binary, sketch binary",
+    plain = docs.select(*keep, F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(text).alias("digest"))
+    rows = staged(map_texts(plain, [*keep, "id", "digest"], "text", "n_shingles long, node binary, sketch binary",
                             lambda: sketch_texts))
     first = F.min(F.struct(F.col("id").isNull().alias("without"), "id", "digest"))
     nodes = staged(rows.where("n_shingles > 0").groupBy("node")
@@ -315,10 +324,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     labels = settle_buckets(members.select("bucket", "node", "n_shingles"), links, nodes, texts)
 
     ids = _labelled(nodes.select("node", "first.id"), labels)
-    named = ids.join(ids.groupBy("label").agg(F.min("id").alias("component_id")), "label").select("node", "component_id")
-    return (rows.select("id", "n_shingles", "node").join(named, "node", "left")
-            .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
-            .withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id"))))
+    named = ids.join(ids.groupBy("label").agg(F.min("id").alias("component_id")), "label")
+    return rows.select(*keep, "id", "n_shingles", "node").join(named.select("node", "label", "component_id"), "node", "left")
 
 
 def _node_texts(plain: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
@@ -330,11 +337,16 @@ def _node_texts(plain: DataFrame, nodes: DataFrame, members: DataFrame) -> DataF
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents with one row left of each component; all columns stay."""
-    kept = near_duplicates(docs, id_col, text_col).where("kept").groupBy(id_col).agg(F.count("*").alias("_rows"))
-    once = docs.join(kept.where("_rows = 1").select(id_col), id_col, "left_semi")
-    again = docs.join(kept.where("_rows > 1").select(id_col), id_col, "left_semi").dropDuplicates([id_col])
-    return once.unionByName(again).select(*docs.columns)
+    """The documents with one row left of each component, that of the smallest id; all columns stay.
+
+    Rows are told apart by a key of their own, so ids may be missing or repeated.
+    Every text without words stays.
+    """
+    rows = numbered(docs)
+    alone = F.when(F.col("label").isNull(), F.col("_row"))
+    first = F.min(F.struct(F.col("id").isNull().alias("without"), "id", "_row"))
+    kept = _components(rows, ["_row"], id_col, text_col).groupBy("label", alone.alias("alone")).agg(first.alias("first"))
+    return rows.join(kept.select("first._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -77,3 +77,11 @@ def test_one_row_stays_of_repeated_rows(odd_docs):
     assert kept.columns == odd_docs.columns
     assert kept.where("doc_id = 4").count() == 1 and kept.where("text = 'one two three'").count() == 1
     assert nd.near_duplicates(odd_docs.limit(0)).count() == 0
+
+
+def test_rows_without_or_with_repeated_ids_stay(spark):
+    """Rows made up for the test: unique texts without an id or under one id, and copies without an id."""
+    text = lambda name: " ".join(f"{name}{k}" for k in range(30))
+    rows = [(None, text("a")), (None, text("b")), (None, text("b")), (1, text("c")), (1, text("d")), (2, text("d")), (None, text("c"))]
+    kept = nd.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert by_row(kept, "doc_id", "text") == sorted([rows[0], rows[1], rows[3], rows[4]], key=repr)

@@ -79,3 +79,11 @@ def test_verdicts_apply_to_rows(spark):
     rows = [(1, "host", clean("a")), (1, "host", "short"), (None, "host", clean("b")), (None, "host", "short too")]
     found = drop_rejected(spark.createDataFrame(rows, "doc_id long, source string, text string"))
     assert by_row(found, "doc_id", "text") == sorted([(1, clean("a")), (None, clean("b"))], key=repr)
+
+
+def test_documents_without_an_id_count_each(spark):
+    """Pages made up for the test: 25 without an id share a line, and 25 copies of one page share another."""
+    own = lambda i: " ".join(f"word{i}x{k}" for k in range(60))
+    rows = [(None, "host", f"{own(i)}\nshared by pages") for i in range(25)] + [(1, "host", f"{own('y')}\nonly here")] * 25
+    found = quality_verdicts(spark.createDataFrame(rows, "doc_id long, source string, text string"))
+    assert by_row(found, "doc_id", "n_boilerplate_words") == sorted([(None, 3)] * 25 + [(1, 0)] * 25, key=repr)
