@@ -20,8 +20,10 @@ ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 
-#: Armoured blocks, and single runs of base64 or hex long enough for the shortest public key (32 bytes and a header).
-ARMOUR = re.compile(r"-----BEGIN [A-Z0-9 ]{0,40}-----([A-Za-z0-9+/=\s]+)-----END [A-Z0-9 ]{0,40}-----")
+#: Armoured blocks, whose line ends may be escaped as in JSON or source code, and single runs of base64 or hex long
+#: enough for the shortest public key (32 bytes and a header).
+ARMOUR = re.compile(r"-----BEGIN [A-Z0-9 ]{0,40}-----([A-Za-z0-9+/=\s\\]+)-----END [A-Z0-9 ]{0,40}-----")
+BREAK = re.compile(r"\\+[nr]?|\s+")
 ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{56,}={0,2}")
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]*")
 
@@ -36,7 +38,7 @@ def base_spans(text: str) -> list[Span]:
 
 def structural_spans(text: str) -> list[Span]:
     """Encoded keys and signed tokens whose decoded bytes have the structure of one."""
-    found = [(m.start(), 3, m.end()) for m in ARMOUR.finditer(text) if is_key(decoded("".join(m[1].split())))]
+    found = [(m.start(), 3, m.end()) for m in ARMOUR.finditer(text) if is_key(decoded(BREAK.sub("", m[1])))]
     found += [(m.start(), 3, m.end()) for m in ENCODED.finditer(text) if is_key(decoded(m[0]))]
     found += [(m.start(), 4, m.end()) for m in SIGNED.finditer(text) if is_token_header(decoded(m[1]))]
     return sorted(found)
