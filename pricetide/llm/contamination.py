@@ -118,7 +118,7 @@ def _words(texts: list[str]) -> list[np.ndarray]:
 class Matcher:
     """Hit words and items of texts against one block of items."""
 
-    def __init__(self, ids: list[str], texts: list[str], window: int):
+    def __init__(self, ids: list[str | None], texts: list[str], window: int):
         items = _words(texts)
         self.ids = ids
         self.vocabulary = np.unique(np.concatenate([*items, np.empty(0, np.uint64)]))
@@ -136,7 +136,7 @@ class Matcher:
                     own_hits[row].update(range(start + end - length, start + end))
                     own_items[row] |= found
             hits += map(sorted, own_hits)
-            items += [sorted({self.ids[i] for i in own}) for own in own_items]
+            items += [sorted({self.ids[i] for i in own} - {None}) for own in own_items]
         return {"n_words": pa.array(n_words, pa.int64()), "hits": pa.array(hits, pa.list_(pa.int32())),
                 "items": pa.array(items, pa.list_(pa.string()))}
 
@@ -167,14 +167,14 @@ def match_items(docs: DataFrame, benchmark: DataFrame, keep: list[str], text_col
     ``hits`` are the places (from 0) of words inside an occurrence of a window,
     which is ``window`` consecutive words of an item, or a shorter item whole;
     ``items`` are the ids of items with such a window, as strings.  A null text has no words; items
-    without an id or without words match nothing, repeated items count once.
+    without words match nothing, those without an id hit words but are not listed, repeated items count once.
     """
-    items = benchmark.select(F.col(item_col).cast("string").alias("id"), F.col(item_text_col).alias("text")).dropna()
+    items = benchmark.select(F.col(item_col).cast("string").alias("id"), F.col(item_text_col).alias("text")).where("text is not null")
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(chars / BLOCK_CHARS))
     rows, parts = docs.select(*keep, F.col(text_col).alias("_text")), []
     for b in range(blocks):
-        block = items.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == b).collect()
+        block = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == b).collect()
         carried = keep + [c for n in range(b) for c in (f"_hits{n}", f"_items{n}")] + ["_text"] * (b + 1 < blocks)
         ids, texts = [r.id for r in block], [r.text for r in block]
         rows = map_texts(rows, carried, "_text", "n_words long, hits array<int>, items array<string>",

@@ -76,3 +76,12 @@ def test_removal_cuts_passages_and_drops_covered_texts(spark):
     items = spark.createDataFrame([(1, item)], "item_id long, text string")
     assert by_row(contamination.remove_contamination(docs, items, max_coverage=0.6), *docs.columns) == [
         (1, "Before it all stands this long and harmless text, ! and after it.", "x"), (3, "nothing of the kind", "x")]
+
+
+def test_items_without_an_id_hit_words(spark):
+    """Items made up for the test: one has no id, one no text."""
+    docs = spark.createDataFrame([(1, "before " + " ".join(f"w{i}" for i in range(12)) + " behind " * 20)], "doc_id long, text string")
+    items = spark.createDataFrame([(None, " ".join(f"w{i}" for i in range(12))), ("b", None)], "item_id string, text string")
+    found = contamination.contamination(docs, items).first()
+    assert (found.n_hit, found.n_items, found["items"], found.contaminated) == (12, 0, [], True)
+    assert "w5" not in contamination.remove_contamination(docs, items).first().text
