@@ -65,9 +65,8 @@ def base_spans(text: str) -> list[Span]:
 
 
 #: An address spelt out to escape harvesting, and anything that digits and their usual separators make up.
-SPELT = re.compile(r"(?<![\w.+-])[\w.+-]{1,64}\s?(?:@|\(at\)|\[at\]|\bat\b)\s?[\w-]{1,63}"
+SPELT = re.compile(r"(?i)(?<![\w.+-])[\w.+-]{1,64}\s?(?:@|\(at\)|\[at\]|\bat\b)\s?[\w-]{1,63}"
                    r"(?:\s?(?:\.|\(dot\)|\[dot\]|\bdot\b)\s?[\w-]{1,63}){1,5}")
-SPELT_MARK = re.compile(r"@|\(at\)|\[at\]|\bdot\b")
 NUMBERED = re.compile(r"(?<![0-9])[+(]{0,2}[0-9](?:[\x20().,/-]{0,3}[0-9]){6,}")
 TAIL = re.compile(r"(?<![0-9])[0-9]{1,4}(?:[\x20().-]{1,3}[0-9]{1,4}){2,5}(?![0-9])")
 
@@ -76,7 +75,7 @@ KIND_WORDS = (("mail",), ("ip", "address", "host"), ("card", "visa", "account"),
 
 def candidates(text: str) -> list[Span]:
     """Overlapping spans that might be personal data; the kind is what the digits and marks suggest."""
-    found = {(m.start(), 0, m.end()) for m in SPELT.finditer(text)} if SPELT_MARK.search(text) else set()
+    found = {(m.start(), 0, m.end()) for m in SPELT.finditer(text)}
     for pattern in (NUMBERED, TAIL):
         for m in pattern.finditer(text):
             digits = len(_digits(m[0]))
@@ -88,7 +87,7 @@ def candidates(text: str) -> list[Span]:
 def features(text: str, span: Span) -> list[float]:
     """Format of a span and its context, as numbers."""
     start, kind, end = span
-    own, before = text[start:end], text[max(0, start - 30):start].lower()
+    own, before = text[start:end].lower(), text[max(0, start - 30):start].lower()
     digits = _digits(own)
     groups = [len(g) for g in re.findall(r"[0-9]+", own)]
     return [float(x) for x in (
@@ -105,7 +104,7 @@ def disguised(own: str, kind: int, way: int) -> str:
     if kind == 0:
         name, _, host = own.partition("@")
         return (f"{name} at {host.replace('.', ' dot ')}", f"{name}(at){host}",
-                f"{name} [at] {host.replace('.', '[dot]')}")[way % 3]
+                f"{name} [at] {host.replace('.', '[dot]')}", f"{name} at {host}")[way % 4]
     if kind == 1:
         return (own.replace(".", " . "), own.replace(".", ". "), own.replace(".", " ."))[way % 3]
     if kind == 2:
