@@ -19,10 +19,10 @@ def searched(docs, items, window=10):
     windows = {}
     for i, text in items:
         own = words(text)
-        if own and i is not None:
+        if own:
             n = min(window, len(own))
             for k in range(len(own) - n + 1):
-                windows.setdefault(tuple(own[k:k + n]), set()).add(str(i))
+                windows.setdefault(tuple(own[k:k + n]), set()).update([] if i is None else [str(i)])
     sizes = {len(w) for w in windows}
     out = []
     for doc_id, text in docs:
