@@ -107,10 +107,13 @@ def _ssh_key(data: bytes) -> bool:
 
 
 def is_token_header(data: bytes) -> bool:
-    """Whether the bytes are the JSON header of a signed token, which names its algorithm."""
+    """Whether the bytes are the JSON header of a signed token, which names its algorithm.
+
+    JSON nested deeper than the parser can follow is no header.
+    """
     try:
         header = json.loads(data)
-    except ValueError:
+    except (ValueError, RecursionError):
         return False
     return isinstance(header, dict) and isinstance(header.get("alg"), str)
 

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from pricetide.llm.arrow import map_texts, read_texts, strings
 
-WORD = re.compile(r"[^\W\d_]+")
+WORD = regex.compile(r"\p{L}+")
 LONGEST_GRAM = 4
 
 #: The classifier learns from about this many labelled documents, chosen by a hash of their ids.
