@@ -10,15 +10,22 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pricetide.llm.arrow import map_texts, read_texts, strings, write_stage
+from pricetide.llm.byte_pairs import SPLIT_PATTERN
+from pricetide.llm.token_counts import PRE_TOKEN, SPACE_PIECE, PieceCounter
 
-SPACE_PIECE = "▁"
+#: Encoded pre-tokens that a task remembers between batches.  Forgetting costs time, never correctness.
+REMEMBERED = 250_000
+#: Texts are aligned together until they hold so many characters.
+PART_CHARS = 2 << 20
+LANE_TOKENS = 512
 
 #: Token ids of both sides, the positions of tokens that share a byte, and how many tokens lie before each cut.
 ALIGNED = ("a_ids array<int>, b_ids array<int>, link_a array<int>, link_b array<int>, "
@@ -32,46 +39,83 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class ByteLevelTokens:
-    """Ids of a byte-level vocabulary for a space and the text, special strings being plain text."""
+class Vocabulary:
+    """Token ids of texts under one vocabulary, by encoding each distinct pre-token once.
 
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.model = Tokenizer.from_file(path)
-        self.model.encode_special_tokens = True
-        self.model.no_truncation()
-        self.model.no_padding()
-        letters = byte_letters()
-        self.bytes = [b""] * self.model.get_vocab_size()
-        for token, i in self.model.get_vocab().items():
-            self.bytes[i] = bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
-
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.model.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
-
-
-class PieceTokens:
-    """Ids of a piece vocabulary, which puts the space before the text itself."""
-
-    def __init__(self, path: str):
-        import sentencepiece
-
-        self.model = sentencepiece.SentencePieceProcessor(model_file=path)
-        size = self.model.get_piece_size()
-        self.bytes = [bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace(SPACE_PIECE, " ").encode()
-                      for i, p in enumerate(self.model.id_to_piece(list(range(size))))]
+    ``split`` cuts a text into pre-tokens that no token crosses, and ``encode``
+    returns the ids of many pre-tokens.  ``bytes`` has the bytes of each token.
+    """
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return self.model.encode(texts, num_threads=1)
+    def __init__(self, split: Callable[[str], list[str]], encode: Callable[[list[str]], list[list[int]]],
+                 tokens: list[bytes]):
+        self.split, self.encode, self.bytes = split, encode, tokens
+        self.sizes = np.array([len(t) for t in tokens], np.int64)
+        self.known: dict[str, bytes] = {}
+
+    def learn(self, words: list[str]) -> None:
+        """Remember the ids of pre-tokens; one that the vocabulary doesn't give back byte by byte gets -1."""
+        for word, ids in zip(words, self.encode(words)):
+            whole = b"".join([self.bytes[i] for i in ids]) == word.encode()
+            self.known[word] = np.array(ids if whole else [-1], np.int32).tobytes()
+
+    def __call__(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of a space and each text; none for an empty text or one with an unfaithful pre-token."""
+        if len(self.known) > REMEMBERED:
+            self.known = {}
+        words = [self.split(" " + t) if t else [] for t in texts]
+        self.learn(list(set().union(*words) - self.known.keys()))
+        found = []
+        for own in words:
+            ids = b"".join([self.known[w] for w in own])
+            ids = np.frombuffer(ids, np.int32)
+            found.append(ids if ids.min(initial=0) >= 0 else ids[:0])
+        return found
+
+
+def byte_level_vocabulary(path: str) -> Vocabulary:
+    """A byte-level vocabulary in which special strings are plain text."""
+    import regex
+    from tokenizers import Tokenizer, pre_tokenizers
+
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    model = Tokenizer.from_file(path)
+    model.encode_special_tokens = True
+    model.no_truncation()
+    model.no_padding()
+    model.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    letters = byte_letters()
+    tokens = [b""] * model.get_vocab_size()
+    for token, i in model.get_vocab().items():
+        tokens[i] = bytes(letters[c] for c in token)
+    return Vocabulary(regex.compile(SPLIT_PATTERN).findall,
+                      lambda words: [e.ids for e in model.encode_batch_fast(words, add_special_tokens=False)], tokens)
+
+
+def piece_vocabulary(path: str) -> Vocabulary:
+    """A piece vocabulary, whose pieces write a space as a mark of its own and single bytes as ``<0xHH>``."""
+    model = PieceCounter(path).encoder
+    tokens = [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace(SPACE_PIECE, " ").encode()
+              for i, p in enumerate(model.id_to_piece(list(range(model.get_piece_size()))))]
+    return Vocabulary(PRE_TOKEN.findall, lambda words: model.encode(words, num_threads=1), tokens)
+
+
+def lanes(ends_a: np.ndarray, ends_b: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First tokens and end of each document's walk; long documents are walked in several places at once.
+
+    Every ``LANE_TOKENS``-th A token starts a lane of its own if a B token starts there too.
+    """
+    further = np.arange(LANE_TOKENS, len(ends_a), LANE_TOKENS)
+    further = further[np.isin(ends_a[further - 1], ends_b, assume_unique=True)]
+    first = np.union1d(starts[:-1][np.diff(starts) > 0], further)
+    before = np.where(first > 0, ends_a[first - 1], 0) if len(first) else first
+    return first, np.searchsorted(ends_b, before, "right"), np.append(first[1:], len(ends_a))[:len(first)]
 
 
 def lockstep(ends_a: np.ndarray, ends_b: np.ndarray, a: np.ndarray, b: np.ndarray,
              stop: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Links (positions in A and in B) in text order, and which of them end in a cut.
 
-    ``a`` and ``b`` hold each document's first token on either side and
+    ``a`` and ``b`` hold the first token of each lane on either side and
     ``stop`` the end of its A tokens, all counted through the whole batch, as
     are the byte positions at which tokens end.
     """
@@ -84,7 +128,7 @@ def lockstep(ends_a: np.ndarray, ends_b: np.ndarray, a: np.ndarray, b: np.ndarra
         link_a[place], link_b[place], cut[place] = a, b, end_a == end_b
         a, b = a + (end_a <= end_b), b + (end_b <= end_a)
         going = a < stop
-        if not going.all():
+        if np.count_nonzero(going) < len(going):
             a, b, stop = a[going], b[going], stop[going]
     made = link_a >= 0
     return link_a[made], link_b[made], cut[made]
@@ -98,21 +142,16 @@ def lists(values: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, pa.int32()))
 
 
-def align_batch(texts: list[str], side_a, side_b) -> dict[str, pa.Array]:
+def align_batch(texts: list[str], vocabularies: tuple[Vocabulary, Vocabulary]) -> dict[str, pa.Array]:
     """The columns of ``ALIGNED`` for a batch of texts."""
-    whole = [(" " + t).encode() if t else b"" for t in texts]
-    ids = [side.encode(texts) for side in (side_a, side_b)]
-    for d, text in enumerate(whole):
-        if not text or any(b"".join(map(side.bytes.__getitem__, found[d])) != text
-                           for side, found in zip((side_a, side_b), ids)):
-            ids[0][d], ids[1][d] = [], []
-    starts, flat, ends = [], [], []
-    for side, found in zip((side_a, side_b), ids):
-        starts.append(offsets(np.fromiter(map(len, found), np.int64, len(found))))
-        flat.append(np.fromiter((i for one in found for i in one), np.int64, int(starts[-1][-1])))
-        ends.append(np.cumsum(np.fromiter(map(len, side.bytes), np.int64, len(side.bytes))[flat[-1]]))
-    filled = np.flatnonzero(np.diff(starts[0]))
-    link_a, link_b, cut = lockstep(*ends, starts[0][filled], starts[1][filled], starts[0][filled + 1])
+    ids = [vocabulary(texts) for vocabulary in vocabularies]
+    for d, pair in enumerate(zip(*ids)):
+        if not all(map(len, pair)):
+            ids[0][d] = ids[1][d] = pair[0][:0]
+    starts = [offsets(np.fromiter(map(len, own), np.int64, len(own))) for own in ids]
+    flat = [np.concatenate([*own, np.zeros(0, np.int32)]) for own in ids]
+    ends = [np.cumsum(v.sizes[own]) for v, own in zip(vocabularies, flat)]
+    link_a, link_b, cut = lockstep(*ends, *lanes(*ends, starts[0]))
     doc = np.repeat(np.arange(len(texts)), np.diff(starts[0]))[link_a]
     links, cuts = offsets(np.bincount(doc, minlength=len(texts))), offsets(np.bincount(doc[cut], minlength=len(texts)))
     link_a, link_b = link_a - starts[0][doc], link_b - starts[1][doc]
@@ -121,6 +160,14 @@ def align_batch(texts: list[str], side_a, side_b) -> dict[str, pa.Array]:
             "cut_a": lists(link_a[cut] + 1, cuts), "cut_b": lists(link_b[cut] + 1, cuts)}
 
 
+def align_texts(texts: list[str], vocabularies: tuple[Vocabulary, Vocabulary]) -> dict[str, pa.Array]:
+    """The columns of ``ALIGNED``, made in parts of bounded size."""
+    ends = np.cumsum([len(t) for t in texts]) // PART_CHARS
+    cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), len(texts)]
+    parts = [align_batch(texts[a:b], vocabularies) for a, b in zip(cuts, cuts[1:])]
+    return {name: pa.concat_arrays([part[name] for part in parts]) for name in parts[0]}
+
+
 def align_tokens(docs: DataFrame, byte_level: str, pieces: str, keep: list[str], text_col: str = "text") -> DataFrame:
     """Columns ``keep`` and the alignment (``ALIGNED``) of each text's tokens in two vocabularies.
 
@@ -130,12 +177,20 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str, keep: list[str],
     """
 
     def make():
-        sides = ByteLevelTokens(byte_level), PieceTokens(pieces)
-        return lambda texts: align_batch(strings(texts), *sides)
+        vocabularies = byte_level_vocabulary(byte_level), piece_vocabulary(pieces)
+        return lambda texts: align_texts(strings(texts), vocabularies)
 
     return map_texts(docs, keep, text_col, ALIGNED, make)
 
 
+@cache
+def id_names(last: int) -> np.ndarray:
+    """Each id up to the last (or beyond) followed by a comma, a bar and a semicolon."""
+    if last & (last + 1):
+        return id_names((1 << last.bit_length()) - 1)
+    return np.array([f"{i}{mark}" for i in range(last + 1) for mark in ",|;"], dtype=object)
+
+
 class Groups:
     """The token groups between cuts, of all documents of a batch of aligned rows."""
 
@@ -188,8 +243,7 @@ class Groups:
         # An id is followed by a comma, at the end of a group's A side by a bar, at the end of a group by a semicolon.
         written[a + (self.b_end - self.b_size)[self.a_group]] = self.a_ids * 3 + (a + 1 == self.a_end[self.a_group])
         written[b + self.a_end[self.b_group]] = self.b_ids * 3 + 2 * (b + 1 == self.b_end[self.b_group])
-        codes, where = np.unique(written, return_inverse=True)
-        names = np.array([f"{c // 3}{',|;'[c % 3]}" for c in codes.tolist()], dtype=object)[where].tolist()
+        names = id_names(int(written.max(initial=0)) // 3)[written].tolist()
         starts = (self.a_starts + self.b_starts).tolist()
         return [hashlib.sha256("".join(names[s:e])[:-1].encode()).hexdigest() if e > s else ""
                 for s, e in zip(starts, starts[1:])]

@@ -18,18 +18,30 @@ def files(tokenizers):
     return os.path.join(tokenizers, "byte_bpe_50k.json"), os.path.join(tokenizers, "piece_bpe_32k.model")
 
 
+@pytest.fixture(scope="module")
+def sides(files):
+    """The encoders of the libraries for whole texts, with the bytes of each token."""
+    from sentencepiece import SentencePieceProcessor
+    from tokenizers import Tokenizer
+
+    byte_level, pieces = Tokenizer.from_file(files[0]), SentencePieceProcessor(model_file=files[1])
+    byte_level.encode_special_tokens = True
+    return ((lambda t: byte_level.encode(" " + t, add_special_tokens=False).ids, ta.byte_level_vocabulary(files[0]).bytes),
+            (pieces.encode, ta.piece_vocabulary(files[1]).bytes))
+
+
 def groups_of(text, sides):
     """[(A ids, B ids)] between common token ends of a space and the text."""
     if not text:
         return []
-    ids = [side.encode([text])[0] for side in sides]
+    ids = [encode(text) for encode, _ in sides]
     ends = []
-    for side, found in zip(sides, ids):
-        if b"".join(side.bytes[i] for i in found) != (" " + text).encode():
+    for (_, tokens), found in zip(sides, ids):
+        if b"".join(tokens[i] for i in found) != (" " + text).encode():
             return []
         at, total = [], 0
         for i in found:
-            total += len(side.bytes[i])
+            total += len(tokens[i])
             at.append(total)
         ends.append(at)
     cuts = sorted({*ends[0]} & {*ends[1]})
@@ -66,27 +78,25 @@ def found(df, files):
                   key=repr)
 
 
-def test_odd_texts(spark, odd_docs, files):
+def test_odd_texts(spark, odd_docs, files, sides):
     """Texts made up for the test: special strings, bytes without pieces, a piece's own space, no common ends."""
     more = ["<|endoftext|> <s> </s> <unk>", "<0x0A>", "﻿\x00\x01", " ", "  a", "aaaaaaaaaaaaaaaaaaaaaaaaaaaaaaab" * 9,
             "1234567890" * 20, "ﷺ ﷽ 𒐫", "don't  won't\n\n\n\t x", "ababababa bababab" * 30]
     docs = odd_docs.select("doc_id", "text", "spans").unionByName(
         spark.createDataFrame([(100 + i, t, "clash") for i, t in enumerate(more)], "doc_id long, text string, spans string"))
-    sides = ta.ByteLevelTokens(files[0]), ta.PieceTokens(files[1])
     want = expected([(r["doc_id"], r["text"]) for r in docs.collect()], sides)
     assert found(docs, files) == want
     assert any(w[4] > max(w[1], w[2]) for w in want)
 
 
-def test_links_share_bytes_and_cuts_end_groups(spark, files):
+def test_links_share_bytes_and_cuts_end_groups(spark, files, sides):
     row = ta.align_tokens(spark.createDataFrame([("unbelievable  tokenizers, naïve", 1)], "text string, id int"), *files,
                           ["id"]).first()
-    sides = ta.ByteLevelTokens(files[0]), ta.PieceTokens(files[1])
     spans = []
-    for side, ids in zip(sides, (row["a_ids"], row["b_ids"])):
+    for (_, tokens), ids in zip(sides, (row["a_ids"], row["b_ids"])):
         at = [0]
         for i in ids:
-            at.append(at[-1] + len(side.bytes[i]))
+            at.append(at[-1] + len(tokens[i]))
         spans.append(list(zip(at, at[1:])))
     assert list(zip(row["link_a"], row["link_b"])) == [
         (i, j) for i, a in enumerate(spans[0]) for j, b in enumerate(spans[1]) if max(a[0], b[0]) < min(a[1], b[1])]
@@ -94,11 +104,10 @@ def test_links_share_bytes_and_cuts_end_groups(spark, files):
         (e, e) for e in sorted({e for _, e in spans[0]} & {e for _, e in spans[1]})]
 
 
-def test_empty_table(spark, odd_docs, files):
+def test_empty_table(spark, odd_docs, files, sides):
     assert found(odd_docs.limit(0), files) == []
 
 
-def test_job_over_the_table(spark, sf01, docs, files):
-    sides = ta.ByteLevelTokens(files[0]), ta.PieceTokens(files[1])
+def test_job_over_the_table(spark, sf01, docs, files, sides):
     rows = [(r["doc_id"], r["text"]) for r in docs.select("doc_id", "text").collect()]
     assert sorted([tuple(r) for r in ta.token_alignment_job(spark, sf01).collect()], key=repr) == expected(rows, sides)
