@@ -9,20 +9,19 @@ vectors of positions, and leave it when they are finished.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from pricetide.llm.arrow import map_texts, read_texts, strings, write_stage
+from pricetide.llm.arrow import read_texts, strings, write_stage
 from pricetide.llm.byte_pairs import SPLIT_PATTERN
-from pricetide.llm.token_counts import PRE_TOKEN, SPACE_PIECE, PieceCounter
+from pricetide.llm.token_counts import SPACE_PIECE
 
-#: Encoded pre-tokens that a task remembers between batches.  Forgetting costs time, never correctness.
-REMEMBERED = 250_000
 #: Texts are aligned together until they hold so many characters.
 PART_CHARS = 2 << 20
 LANE_TOKENS = 512
@@ -40,63 +39,48 @@ def byte_letters() -> dict[str, int]:
 
 
 class Vocabulary:
-    """Token ids of texts under one vocabulary, by encoding each distinct pre-token once.
+    """The bytes of each token of a vocabulary, and the ids of a space followed by each text."""
 
-    ``split`` cuts a text into pre-tokens that no token crosses, and ``encode``
-    returns the ids of many pre-tokens.  ``bytes`` has the bytes of each token.
-    """
-
-    def __init__(self, split: Callable[[str], list[str]], encode: Callable[[list[str]], list[list[int]]],
-                 tokens: list[bytes]):
-        self.split, self.encode, self.bytes = split, encode, tokens
+    def __init__(self, tokens: list[bytes], encode: Callable[[list[str]], list[list[int]]]):
+        self.bytes, self.encode = tokens, encode
         self.sizes = np.array([len(t) for t in tokens], np.int64)
-        self.known: dict[str, bytes] = {}
-
-    def learn(self, words: list[str]) -> None:
-        """Remember the ids of pre-tokens; one that the vocabulary doesn't give back byte by byte gets -1."""
-        for word, ids in zip(words, self.encode(words)):
-            whole = b"".join([self.bytes[i] for i in ids]) == word.encode()
-            self.known[word] = np.array(ids if whole else [-1], np.int32).tobytes()
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of a space and each text; none for an empty text or one with an unfaithful pre-token."""
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        words = [self.split(" " + t) if t else [] for t in texts]
-        self.learn(list(set().union(*words) - self.known.keys()))
-        found = []
-        for own in words:
-            ids = b"".join([self.known[w] for w in own])
-            ids = np.frombuffer(ids, np.int32)
-            found.append(ids if ids.min(initial=0) >= 0 else ids[:0])
-        return found
+        """Ids of each text; none for an empty text or one that they don't give back byte by byte."""
+        return [np.array(ids if t and b"".join([self.bytes[i] for i in ids]) == (" " + t).encode() else [], np.int32)
+                for t, ids in zip(texts, self.encode(texts))]
 
 
 def byte_level_vocabulary(path: str) -> Vocabulary:
-    """A byte-level vocabulary in which special strings are plain text."""
-    import regex
-    from tokenizers import Tokenizer, pre_tokenizers
-
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    model = Tokenizer.from_file(path)
-    model.encode_special_tokens = True
-    model.no_truncation()
-    model.no_padding()
-    model.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    """A byte-level vocabulary in which special strings are plain text.
+
+    Its merges are listed by the ids that they make, so that ids are ranks.
+    """
+    import tiktoken
+
+    with open(path, encoding="utf-8") as f:
+        model = json.load(f)["model"]
+    merged = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+    if merged != sorted(merged):
+        raise ValueError(f"{path}: merges are not in the order of their ids")
     letters = byte_letters()
-    tokens = [b""] * model.get_vocab_size()
-    for token, i in model.get_vocab().items():
+    tokens = [b""] * (max(model["vocab"].values()) + 1)
+    for token, i in model["vocab"].items():
         tokens[i] = bytes(letters[c] for c in token)
-    return Vocabulary(regex.compile(SPLIT_PATTERN).findall,
-                      lambda words: [e.ids for e in model.encode_batch_fast(words, add_special_tokens=False)], tokens)
+    made = {*merged, *(i for i, t in enumerate(tokens) if len(t) == 1)}
+    encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, special_tokens={},
+                                 mergeable_ranks={t: i for i, t in enumerate(tokens) if i in made})
+    return Vocabulary(tokens, lambda texts: [encoding.encode_ordinary(" " + t) for t in texts])
 
 
 def piece_vocabulary(path: str) -> Vocabulary:
-    """A piece vocabulary, whose pieces write a space as a mark of its own and single bytes as ``<0xHH>``."""
-    model = PieceCounter(path).encoder
+    """A piece vocabulary, which writes a space as a mark and single bytes as ``<0xHH>``, and adds the space itself."""
+    import sentencepiece
+
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
     tokens = [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace(SPACE_PIECE, " ").encode()
               for i, p in enumerate(model.id_to_piece(list(range(model.get_piece_size()))))]
-    return Vocabulary(PRE_TOKEN.findall, lambda words: model.encode(words, num_threads=1), tokens)
+    return Vocabulary(tokens, lambda texts: model.encode(texts, num_threads=1))
 
 
 def lanes(ends_a: np.ndarray, ends_b: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -160,12 +144,28 @@ def align_batch(texts: list[str], vocabularies: tuple[Vocabulary, Vocabulary]) -
             "cut_a": lists(link_a[cut] + 1, cuts), "cut_b": lists(link_b[cut] + 1, cuts)}
 
 
-def align_texts(texts: list[str], vocabularies: tuple[Vocabulary, Vocabulary]) -> dict[str, pa.Array]:
-    """The columns of ``ALIGNED``, made in parts of bounded size."""
-    ends = np.cumsum([len(t) for t in texts]) // PART_CHARS
-    cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), len(texts)]
-    parts = [align_batch(texts[a:b], vocabularies) for a, b in zip(cuts, cuts[1:])]
-    return {name: pa.concat_arrays([part[name] for part in parts]) for name in parts[0]}
+def aligned_parts(docs: DataFrame, byte_level: str, pieces: str, keep: list[str], text_col: str, schema: str,
+                  make: Callable[[pa.RecordBatch], dict[str, pa.Array]]) -> DataFrame:
+    """Columns ``keep`` followed by what ``make`` returns for their alignment, in parts of bounded size.
+
+    ``make`` gets a batch of ``keep`` and ``ALIGNED`` and returns columns.
+    """
+    source = docs.select(*[F.col(f"`{c}`") for c in keep], F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("_text"))
+    kept = T.StructType([docs.schema[c] for c in keep])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabularies = byte_level_vocabulary(byte_level), piece_vocabulary(pieces)
+        for batch in batches:
+            texts = strings(batch.column(len(keep)))
+            ends = np.cumsum([len(t) for t in texts]) // PART_CHARS
+            cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), len(texts)] if texts else []
+            for start, end in zip(cuts, cuts[1:]):
+                columns = dict(zip(keep, batch.slice(start, end - start).columns))
+                aligned = columns | align_batch(texts[start:end], vocabularies)
+                made = make(pa.RecordBatch.from_arrays(list(aligned.values()), names=list(aligned)))
+                yield pa.RecordBatch.from_arrays([*columns.values(), *made.values()], names=[*keep, *made])
+
+    return source.mapInArrow(run, T.StructType(kept.fields + T.StructType.fromDDL(schema).fields))
 
 
 def align_tokens(docs: DataFrame, byte_level: str, pieces: str, keep: list[str], text_col: str = "text") -> DataFrame:
@@ -175,12 +175,9 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str, keep: list[str],
     every executor.  All lists are empty for a null or empty text, and for one
     that a vocabulary does not give back byte by byte.
     """
-
-    def make():
-        vocabularies = byte_level_vocabulary(byte_level), piece_vocabulary(pieces)
-        return lambda texts: align_texts(strings(texts), vocabularies)
-
-    return map_texts(docs, keep, text_col, ALIGNED, make)
+    names = T.StructType.fromDDL(ALIGNED).fieldNames()
+    return aligned_parts(docs, byte_level, pieces, keep, text_col, ALIGNED,
+                         lambda aligned: {name: aligned.column(name) for name in names})
 
 
 @cache
@@ -276,25 +273,23 @@ def linked_batch(batch: pa.RecordBatch) -> dict[str, pa.Array]:
             "pairs": pa.ListArray.from_arrays(pa.array([0] + [len(codes)] * groups.size, pa.int32()), pairs)}
 
 
-def link_counts(aligned: DataFrame, id_col: str) -> DataFrame:
+def link_counts(docs: DataFrame, byte_level: str, pieces: str, id_col: str = "doc_id",
+                text_col: str = "text") -> DataFrame:
     """Sizes of each document's alignment, and how common its links are in all documents.
 
-    An id pair counts once for every document that links it.  ``n_best`` is the
-    number of links whose count no other partner of their A id exceeds, and
-    ``count_sum`` the sum of the counts over all links.  Counts are taken per
-    batch before they are added up, and travel back per batch, so that a pair
-    found in every document is moved once for each batch only.  ``aligned``
-    needs a column ``row`` that no two rows share.
+    The links of a document are all pairs of an A and a B token between the same
+    two cuts.  An id pair counts once for every document that links it.
+    ``n_best`` is the number of links whose count no other partner of their A id
+    exceeds, and ``count_sum`` the sum of the counts over all links.  Counts are
+    taken per batch before they are added up, and travel back per batch, so that
+    a pair found in every document is moved once for each batch only.  Repeated
+    rows are documents of their own.  ``docs`` has to return the same rows in
+    the same order whenever a task is repeated, as a table does.
     """
-    id_type = aligned.schema[id_col].dataType.simpleString()
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                made = linked_batch(batch)
-                yield pa.RecordBatch.from_arrays([batch.column(id_col), *made.values()], names=["id", *made])
-
-    linked = write_stage(aligned.mapInArrow(link, f"id {id_type}, {LINKED}"), "links")
+    id_type = docs.schema[id_col].dataType.simpleString()
+    rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"),
+                       F.monotonically_increasing_id().alias("row"))
+    linked = write_stage(aligned_parts(rows, byte_level, pieces, ["id", "row"], "text", LINKED, linked_batch), "links")
     pairs = linked.where(F.size("pairs") > 0).select("batch", F.posexplode("pairs").alias("place", "p"))
     pairs = pairs.select("batch", "place", "p.a", "p.b", "p.docs")
     counts = pairs.groupBy("a", "b").agg(F.sum("docs").alias("count"))
@@ -330,7 +325,5 @@ def link_counts(aligned: DataFrame, id_col: str) -> DataFrame:
 def token_alignment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the byte-level and the piece vocabulary of ``TOKENIZER_DIR`` align over all documents."""
     folder = os.environ["TOKENIZER_DIR"]
-    docs = read_texts(spark, tables_dir).select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
-    aligned = align_tokens(docs, os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"),
-                           ["doc_id", "row"])
-    return link_counts(aligned, "doc_id")
+    return link_counts(read_texts(spark, tables_dir), os.path.join(folder, "byte_bpe_50k.json"),
+                       os.path.join(folder, "piece_bpe_32k.model"))

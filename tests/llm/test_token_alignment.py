@@ -8,7 +8,6 @@ from bisect import bisect_left
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from pricetide.llm import token_alignment as ta
 
@@ -73,9 +72,7 @@ def expected(rows, sides):
 
 
 def found(df, files):
-    rows = df.withColumn("row", F.monotonically_increasing_id())
-    return sorted([tuple(r) for r in ta.link_counts(ta.align_tokens(rows, *files, ["doc_id", "row"]), "doc_id").collect()],
-                  key=repr)
+    return sorted([tuple(r) for r in ta.link_counts(df, *files).collect()], key=repr)
 
 
 def test_odd_texts(spark, odd_docs, files, sides):
