@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
@@ -39,17 +40,23 @@ def byte_letters() -> dict[str, int]:
 
 
 class Vocabulary:
-    """The bytes of each token of a vocabulary, and the ids of a space followed by each text."""
+    """The bytes of each token of a vocabulary, and the ids of a space followed by each text.
 
-    def __init__(self, tokens: list[bytes], encode: Callable[[list[str]], list[list[int]]]):
-        self.bytes, self.encode = tokens, encode
+    A ``lossless`` vocabulary has a token for every byte and changes no text.
+    """
+
+    def __init__(self, tokens: list[bytes], encode: Callable[[list[str]], list[list[int]]], lossless: bool = False):
+        self.bytes, self.encode, self.lossless = tokens, encode, lossless
         self.sizes = np.array([len(t) for t in tokens], np.int64)
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text; none for an empty text or one that they don't give back byte by byte."""
-        return [np.array(ids if t and b"".join([self.bytes[i] for i in ids]) == (" " + t).encode() else [], np.int32)
+        return [np.array(ids if t and self.gives_back(t, ids) else [], np.int32)
                 for t, ids in zip(texts, self.encode(texts))]
 
+    def gives_back(self, text: str, ids: list[int]) -> bool:
+        return self.lossless or b"".join([self.bytes[i] for i in ids]) == (" " + text).encode()
+
 
 def byte_level_vocabulary(path: str) -> Vocabulary:
     """A byte-level vocabulary in which special strings are plain text.
@@ -67,10 +74,12 @@ def byte_level_vocabulary(path: str) -> Vocabulary:
     tokens = [b""] * (max(model["vocab"].values()) + 1)
     for token, i in model["vocab"].items():
         tokens[i] = bytes(letters[c] for c in token)
-    made = {*merged, *(i for i, t in enumerate(tokens) if len(t) == 1)}
+    single = {i for i, t in enumerate(tokens) if len(t) == 1}
+    if len(single) < 256:
+        raise ValueError(f"{path}: some bytes have no token")
     encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, special_tokens={},
-                                 mergeable_ranks={t: i for i, t in enumerate(tokens) if i in made})
-    return Vocabulary(tokens, lambda texts: [encoding.encode_ordinary(" " + t) for t in texts])
+                                 mergeable_ranks={tokens[i]: i for i in sorted(single | {*merged})})
+    return Vocabulary(tokens, lambda texts: [encoding.encode_ordinary(" " + t) for t in texts], lossless=True)
 
 
 def piece_vocabulary(path: str) -> Vocabulary:
@@ -255,12 +264,12 @@ LINKED = ("n_a long, n_b long, n_groups long, n_links long, groups_sha256 string
 def linked_batch(batch: pa.RecordBatch) -> dict[str, pa.Array]:
     groups = Groups(batch)
     group, a, b, times = groups.pairs()
-    codes, place = np.unique(a << 32 | b, return_inverse=True)
-    key, where = np.unique(groups.doc[group] * max(1, len(codes)) + place, return_inverse=True)
+    place, codes = pd.factorize(a << 32 | b)
+    where, key = pd.factorize(groups.doc[group] * max(1, len(codes)) + place)
     doc, pair = np.divmod(key, max(1, len(codes)))
+    order = np.argsort(doc, kind="stable")
     ends = offsets(np.bincount(doc, minlength=groups.size)).astype(np.int32)
-    total = np.zeros(len(key), np.int64)
-    np.add.at(total, where, times)
+    pair, total = pair[order], np.bincount(where, times, len(key)).astype(np.int64)[order]
     pairs = pa.StructArray.from_arrays([pa.array(codes >> 32, pa.int32()), pa.array(codes & 0xFFFFFFFF, pa.int32()),
                                         pa.array(np.bincount(pair, minlength=len(codes)).astype(np.int64))],
                                        names=["a", "b", "docs"])
