@@ -10,9 +10,11 @@ times shrinks to one row per key before any data moves.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricetide.functions import timeops as tt
+
 READING_KEY = ("series_id", "metric", "ts")
 GRID_METRICS = {
     "pvpc": "pvpc_eur_mwh",
@@ -126,3 +128,35 @@ SELECT series_id, metric, count(*) AS n_keys,
            AS max_abs_change
 FROM k GROUP BY ALL
 """
+
+
+def refetch_gaps(grid: DataFrame) -> DataFrame:
+    """Runs of hours without a value, per series and metric, between the first and last reading.
+
+    Each hour with a value is followed by the next one; the hours before the
+    first and after the last reading close the range, so that values revised to
+    null at its ends are found too.
+    """
+    hours = hourly_resample(grid).select("series_id", "metric", "ts", "value")
+    ends = (hours.groupBy("series_id", "metric").agg(F.min("ts").alias("_a"), F.max("ts").alias("_b"))
+            .select("series_id", "metric", F.explode(F.array(tt.add_hours("_a", -1), tt.add_hours("_b", 1))).alias("ts")))
+    filled = hours.where(F.col("value").isNotNull()).select("series_id", "metric", "ts").unionByName(ends)
+    following = F.lead("ts").over(Window.partitionBy("series_id", "metric").orderBy("ts"))
+    return (filled.withColumn("_next", following)
+            .withColumn("n_hours", F.round(tt.hours_between(F.col("_next"), F.col("ts"))).cast("long") - 1)
+            .where(F.col("n_hours") > 0)
+            .select("series_id", "metric", tt.add_hours("ts", 1).alias("gap_start"),
+                    tt.add_hours("_next", -1).alias("gap_end"), "n_hours"))
+
+
+REFETCH_GAPS_SQL = f"""
+WITH {CURRENT_READINGS_CTE},
+hours AS (SELECT series_id, metric, date_trunc('hour', ts) AS ts, avg(value) AS value FROM current_readings GROUP BY ALL),
+every AS (SELECT series_id, metric, unnest(generate_series(a, b, INTERVAL 1 HOUR)) AS ts
+          FROM (SELECT series_id, metric, min(ts) AS a, max(ts) AS b FROM hours GROUP BY ALL)),
+missing AS (
+    SELECT e.*, row_number() OVER (PARTITION BY series_id, metric ORDER BY ts) AS rn
+    FROM every e LEFT JOIN hours h USING (series_id, metric, ts) WHERE h.value IS NULL)
+SELECT series_id, metric, min(ts) AS gap_start, max(ts) AS gap_end, count(*) AS n_hours
+FROM missing GROUP BY series_id, metric, ts - to_hours(rn)
+"""

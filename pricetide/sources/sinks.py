@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricetide.sources.tables import layer_scan
+
 
 def with_month(df: DataFrame, ts: str = "ts") -> DataFrame:
     """Add the ``month`` partition column (yyyy-MM of the UTC instant)."""
@@ -104,3 +106,9 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     schema = df.schema
     df.write.parquet(path)
     return df.sparkSession.read.schema(schema).parquet(path).select(*df.columns)
+
+
+def append_new(df: DataFrame, path: str, key: str) -> None:
+    """Append the rows whose key the table does not have yet, so that a repeated write adds nothing."""
+    known = layer_scan(df.sparkSession, path, df.schema).select(key)
+    df.join(known, key, "left_anti").select(*df.columns).write.mode("append").parquet(path)

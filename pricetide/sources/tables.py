@@ -55,6 +55,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "backtest_preds": _schema(
         ("pred_id", _L), ("training_run_id", _L), ("series_id", _S), ("model_name", _S),
         ("origin", _TS), ("ts", _TS), ("actual", _D), ("p10", _D), ("p50", _D), ("p90", _D)),
+    "model_coefficients": _schema(
+        ("coef_id", _L), ("version_id", _L), ("horizon_bucket", _S), ("quantile", _D),
+        ("feature", _S), ("coefficient", _D)),
 }
 
 
@@ -102,3 +105,9 @@ class Tables:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]
+
+    def replaced(self, **tables: DataFrame) -> Tables:
+        """The same folder with some tables read from elsewhere; nothing derived is carried over."""
+        other = Tables(self.spark, self.root)
+        other._cache = self._cache | tables
+        return other

@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ("grid_readings", "weather_obs", "generation_daily", "auction_lines", "feed_payloads",
-          "series_catalog", "holiday_days", "run_events", "model_versions", "forecast_points",
+          "series_catalog", "holiday_days", "run_events", "model_versions", "model_coefficients", "forecast_points",
           "backtest_preds")
 
 
