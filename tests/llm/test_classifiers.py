@@ -27,6 +27,8 @@ def test_texts_without_letters_are_undetermined(spark, docs, odd_docs):
     counts = language_counts(docs.select("lang", "text"))
     found = {r.doc_id: r.lang_pred for r in detect_language(odd_docs, counts, ["doc_id"]).collect()}
     assert [found[i] for i in (0, 1, 2)] == ["und"] * 3 and found[4] == "fr"
+    numerals = odd_docs.limit(1).selectExpr("doc_id", "'½ ² Ⅷ 12' AS text")
+    assert detect_language(numerals, counts, ["doc_id"]).first().lang_pred == "und"
     nothing = detect_language(odd_docs, counts.limit(0), ["doc_id"])
     assert {r.lang_pred for r in nothing.collect()} == {"und"} and nothing.count() == odd_docs.count()
 
