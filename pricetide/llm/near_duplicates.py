@@ -7,9 +7,9 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from pricetide.llm.arrow import map_texts, numbered, read_texts, staged, write_stage
+from pricetide.llm.arrow import Scratch, map_texts, read_texts, write_stage
 from pricetide.llm.words import SPACED, hashed_words, mixed, shingle_hashes
 
 SHINGLE_WORDS = 5
@@ -27,10 +27,10 @@ LARGEST_REGISTER = 2**16 - 1
 UNLIKELY = 9.0
 #: Fewer equal registers than this occur in a pair at 75 % similarity with a chance of one in a billion.
 LEAST_EQUAL = REGISTERS // 2
-#: Buckets of up to so many members are joined with themselves.
+#: Classes of up to so many members are joined with themselves.
 FEW = 8
 #: Larger ones are dealt out in blocks of about so many members, and of so many shingles, at most.
-BLOCK, BLOCK_SHINGLES = 512, 2_000_000
+BLOCK, BLOCK_SHINGLES = 4096, 2_000_000
 
 #: Shingles that a task remembers while it verifies pairs.  Forgetting costs time, never correctness.
 REMEMBERED = 4_000_000
@@ -51,7 +51,7 @@ def sketch_texts(texts: pa.Array) -> dict[str, pa.Array]:
                     for s in sets]
         registers = iter(_registers([s for s in sets if len(s)]))
         sketches += [next(registers).tobytes() if len(s) else None for s in sets]
-    return {"n_shingles": pa.array(sizes, pa.int64()), "node": pa.array(digests, pa.binary()),
+    return {"n_shingles": pa.array(sizes, pa.int64()), "digest": pa.array(digests, pa.binary()),
             "sketch": pa.array(sketches, pa.binary())}
 
 
@@ -115,7 +115,7 @@ def likely_pairs(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
                 likely = likely_linked((a > b).sum(axis=1), (a < b).sum(axis=1), f.size_a.to_numpy(), f.size_b.to_numpy())
                 yield f.loc[likely, ["a", "b"]]
 
-    return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(run, "a binary, b binary")
+    return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(run, "a long, b long")
 
 
 def _shingles(text: str) -> np.ndarray:
@@ -123,16 +123,15 @@ def _shingles(text: str) -> np.ndarray:
     return np.unique(shingle_hashes(words, SHINGLE_WORDS))
 
 
-def _linked(a: np.ndarray, b: np.ndarray) -> bool:
-    common = len(np.intersect1d(a, b, assume_unique=True))
-    return 100 * common >= MIN_SIMILARITY_PCT * (len(a) + len(b) - common)
+def _linked(common: np.ndarray | int, size_a: int, size_b: np.ndarray | int) -> np.ndarray | bool:
+    return 100 * common >= MIN_SIMILARITY_PCT * (size_a + size_b - common)
 
 
 def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets reach the similarity limit; ``texts`` has node and text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets: dict[bytes, np.ndarray] = {}
+        sets: dict[int, np.ndarray] = {}
         held = 0
         for batch in batches:
             keep = []
@@ -146,15 +145,16 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                         sets[node] = _shingles(text.as_py())
                         held += len(sets[node])
                     own.append(sets[node])
-                keep.append(_linked(*own))
+                common = len(np.intersect1d(*own, assume_unique=True))
+                keep.append(_linked(common, *map(len, own)))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     side = lambda x: texts.select(F.col("node").alias(x), F.col("text").alias(f"text_{x}"))
     return (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
-            .mapInArrow(run, "a binary, b binary"))
+            .mapInArrow(run, "a long, b long"))
 
 
-def connected(links: DataFrame) -> DataFrame:
+def connected(links: DataFrame, scratch: Scratch) -> DataFrame:
     """(node, label) of all linked nodes; the label is the smallest node reachable.
 
     Every round takes the smallest label among the neighbours and then that
@@ -162,121 +162,134 @@ def connected(links: DataFrame) -> DataFrame:
     written as tables, whose sizes are known: a checkpoint keeps the estimate of
     its joins, a product whose digits would triple with every round.
     """
-    both = write_stage(links.union(links.select("b", "a")).distinct(), "links")
-    labels = write_stage(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near"))
-                         .select("node", F.least("node", "near").alias("label")), "labels")
+    both = scratch.write(links.union(links.select("b", "a")).distinct())
+    labels = scratch.write(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near"))
+                           .select("node", F.least("node", "near").alias("label")))
     while True:
         near = (both.join(labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node"))
                 .agg(F.min("label").alias("near")))
         lower = labels.join(near, "node").select("node", F.least("label", "near").alias("label"), F.col("label").alias("old"))
         own = labels.select(F.col("node").alias("label"), F.col("label").alias("next"))
-        stepped = write_stage(lower.join(own, "label").select("node", F.least("label", "next").alias("label"), "old"), "labels")
+        stepped = scratch.write(lower.join(own, "label").select("node", F.least("label", "next").alias("label"), "old"))
         changed = stepped.where("label < old").limit(1).count()
         labels = stepped.select("node", "label")
         if not changed:
             return labels
 
 
-def _open_within(f: pd.DataFrame, label: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(member, partners, equal registers) of the possible links between labels in one dealt-out group.
+def _opened(led: DataFrame, labels: DataFrame, share: DataFrame) -> DataFrame:
+    """Members (class, node, label) of the classes that hold more than one label, with the numbers of blocks.
 
-    Each pair comes once, and only in the first bucket that it shares.  ``label``
-    may change between steps; members that have the same one by then are left out.
+    A leader's class takes in all members of the leader's buckets, each once
+    however many buckets it shares.  Members with the class's own label are
+    settled, the others wait.  ``share`` gives the part of a block that a node fills.
     """
-    registers, sizes, own = _matrix(f.sketch), f.n_shingles.to_numpy(), f.own.to_numpy()
-    bands = lambda equal: equal.reshape(-1, BANDS, BAND_REGISTERS).all(axis=2).argmax(axis=1)
-    here = bands((registers == registers[0]).all(axis=0))[0]
-    across, place = own.min() != own.max(), np.arange(len(f))
-    # Most members share one label by now; only the others can have open pairs.
-    waiting = label != np.bincount(label).argmax()
-    for k in np.flatnonzero(waiting):
-        ask = (label != label[k]) & ~(waiting & (place < k))
-        at = np.flatnonzero(ask & (own != own[k]) if across else ask)
-        greater, smaller = (registers[k] > registers[at]).sum(axis=1), (registers[k] < registers[at]).sum(axis=1)
-        at = at[likely_linked(greater, smaller, np.full(len(at), sizes[k]), sizes[at])]
-        equal = registers[k] == registers[at]
-        first = bands(equal) == here
-        if first.any():
-            yield k, at[first], equal.sum(axis=1)[first]
+    of_leader = labels.withColumnsRenamed({"node": "leader", "label": "class"})
+    members = (led.join(of_leader, "leader", "left").select("node", F.coalesce("class", "leader").alias("class")).distinct()
+               .join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")).join(share, "node"))
+    waiting = F.when(F.col("label") != F.col("class"), F.col("share")).otherwise(0.0)
+    classes = (members.groupBy("class").agg(F.count("*").alias("n"), F.ceil(F.sum("share")).alias("blocks"),
+                                            F.ceil(F.sum(waiting)).alias("asked"))
+               .where("n > 1 and asked > 0"))
+    return members.drop("share").join(classes, "class")
+
+
+def _dealt(members: DataFrame, *columns: str) -> DataFrame:
+    """Groups (class, i, j) of one block of waiting members, which ask, and one block of all members."""
+    place = lambda blocks: F.pmod(F.xxhash64("node"), F.col(blocks))
+    blocks = lambda name: F.sequence(F.lit(0).cast("long"), F.col(name) - 1)
+    role = lambda asks, i, j: F.struct(F.lit(asks).alias("asks"), i.alias("i"), j.alias("j"))
+    asking = F.when(F.col("label") != F.col("class"), F.transform(blocks("blocks"), lambda j: role(True, place("asked"), j)))
+    asked = F.transform(blocks("asked"), lambda i: role(False, i, place("blocks")))
+    roles = F.concat(F.coalesce(asking, F.filter(asked, lambda _: F.lit(False))), asked)
+    return (members.select("class", "node", "label", *columns, F.explode(roles).alias("at"))
+            .select("class", "at.i", "at.j", "at.asks", "node", "label", *columns))
+
+
+def _roles(group: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Nodes and labels of a group, and where its asking and its asked members are."""
+    asks = group.column("asks").to_numpy()
+    return group.column("node").to_numpy(), group.column("label").to_numpy().copy(), np.flatnonzero(asks), np.flatnonzero(~asks)
 
 
 def _likeliest(group: pa.Table) -> pa.Table:
-    """The members with possible links to another label, each with its likeliest partner."""
-    f = group.to_pandas()
-    most, partner = np.zeros(len(f), np.int32), np.zeros(len(f), np.int64)
-    for k, at, same in _open_within(f, pd.factorize(f.label)[0]):
-        best = same.argmax()
-        if same[best] > most[k]:
-            most[k], partner[k] = same[best], at[best]
-        closer = same > most[at]
-        most[at[closer]], partner[at[closer]] = same[closer], k
-    found = np.flatnonzero(most)
-    return (group.select(["bucket", "i", "j", "own", "node"]).take(found)
-            .append_column("partner", group.column("node").take(partner[found]).cast(pa.binary()))
-            .append_column("same", pa.array(most[found], pa.int32())))
+    """Members that may be linked across labels; the asking ones with the partner of most equal registers."""
+    node, label, asking, asked = _roles(group)
+    registers = _matrix(group.column("sketch").to_pylist())
+    others, other_label = registers[asked], label[asked]
+    possible = np.zeros(len(asked), bool)
+    found, partner, most = [], [], []
+    for k in asking:
+        # Eight flags are added at a time: no byte of a sum exceeds the sixteenth of the registers it counts.
+        equal = (others == registers[k]).view(np.uint64).sum(axis=1, dtype=np.uint64).view(np.uint8).reshape(-1, 8).sum(axis=1)
+        equal[other_label == label[k]] = 0
+        open_to = equal >= LEAST_EQUAL
+        if open_to.any():
+            possible |= open_to
+            best = equal.argmax()
+            found.append(node[k])
+            partner.append(node[asked[best]])
+            most.append(equal[best])
+    rest = node[asked[possible]]
+    return pa.table({"leader": pa.array(np.full(len(found) + len(rest), group.column("class")[0].as_py()), pa.int64()),
+                     "node": pa.array([*found, *rest], pa.int64()),
+                     "partner": pa.array([*partner, *[None] * len(rest)], pa.int64()),
+                     "same": pa.array([*most, *[None] * len(rest)], pa.int32())})
 
 
 def _links_within(group: pa.Table) -> pa.Table:
-    """Verified links that join the labels of one group, the likeliest tried first; joined labels need no more."""
-    f = group.to_pandas()
-    label, sets, a, b = pd.factorize(f.label)[0], [_shingles(x) for x in f.text], [], []
-    for k, at, same in _open_within(f, label):
-        for other in at[np.argsort(-same, kind="stable")]:
-            if label[other] != label[k] and _linked(sets[k], sets[other]):
-                label[label == label[other]] = label[k]
-                a.append(f.node[k])
-                b.append(f.node[other])
-    return pa.table({"a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary())})
+    """Links on full sets that join the labels of one group; joined labels need no more.
 
-
-def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows with their node's label, which is the node itself where it has no links."""
-    return rows.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-
-
-def _unsettled(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Keys of the groups with more than one label, with their numbers of members and shingles."""
-    return (rows.groupBy(*keys).agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"),
-                                    F.min("label").alias("x"), F.max("label").alias("y"))
-            .where("x < y").drop("x", "y"))
-
-
-def settle_buckets(members: DataFrame, links: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    An index from shingles to members counts what an asking set has in common
+    with all others at once.
+    """
+    node, label, asking, asked = _roles(group)
+    a, b = [], []
+    if len(asking) and len(asked):
+        sets = [_shingles(text.as_py()) for text in group.column("text")]
+        sizes = np.array([len(sets[m]) for m in asked])
+        shingles = np.concatenate([sets[m] for m in asked])
+        order = np.argsort(shingles, kind="stable")
+        shingles, owner = shingles[order], np.repeat(np.arange(len(asked)), sizes)[order]
+        for k in asking:
+            low, high = np.searchsorted(shingles, sets[k], "left"), np.searchsorted(shingles, sets[k], "right")
+            n = high - low
+            having = owner[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())]
+            common = np.bincount(having, minlength=len(asked))
+            for other in asked[_linked(common, len(sets[k]), sizes)]:
+                if label[other] != label[k]:
+                    label[label == label[other]] = label[k]
+                    a.append(node[k])
+                    b.append(node[other])
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def settle_classes(led: DataFrame, links: DataFrame, nodes: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
     """Labels of all linked nodes once every possible link within a bucket is verified or needless.
 
-    Buckets of a few members are joined with themselves.  Larger ones are dealt
-    out as pairs of blocks, so that a group has a bounded size.  Each member's
-    likeliest partner comes first, which joins most; groups that still have
-    several labels are then verified in place, so that no list of pairs leaves them.
+    Small classes are joined with themselves.  In larger ones only members that
+    wait for a link ask the others, block by block, so that a group has a bounded
+    size.  Each one's likeliest partner comes first, which joins most; what then
+    still waits is compared on full sets with all that may be linked to it.
     """
-    labels = connected(links)
-    placed = _labelled(members, labels)
-    left = staged(placed.join(_unsettled(placed, ["bucket"]), "bucket"))
-
-    few = left.where(F.col("n") <= FEW).select("bucket", "node", "label")
-    pairs = (few.withColumnsRenamed({"node": "a", "label": "x"}).join(few.withColumnsRenamed({"node": "b", "label": "y"}), "bucket")
-             .where("a < b and x != y").select("a", "b").distinct())
-
-    blocks = F.greatest(F.ceil(F.col("n") / BLOCK), F.ceil(F.col("shingles") / BLOCK_SHINGLES)).cast("int")
-    dealt = (left.where(F.col("n") > FEW).join(nodes.select("node", "sketch"), "node").withColumn("blocks", blocks)
-             .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "node",
-                     "label", "sketch", "n_shingles"))
-    group = ["bucket", "i", "j"]
-    possible = staged(dealt.groupBy(*group).applyInArrow(
-        _likeliest, "bucket long, i int, j int, own int, node binary, partner binary, same int"))
-    best = possible.groupBy("node").agg(F.max_by("partner", "same").alias("partner")).select(
-        F.least("node", "partner").alias("a"), F.greatest("node", "partner").alias("b"))
-    more = staged(verified(likely_pairs(pairs, nodes).union(best).distinct(), texts))
-    if more.limit(1).count():
-        links = links.union(more)
-        labels = connected(links)
-
-    still = _labelled(possible.drop("partner", "same"), labels).join(nodes.select("node", "sketch", "n_shingles"), "node")
-    still = still.join(_unsettled(still, group).select(*group), group).join(texts, "node")
-    last = staged(still.groupBy(*group).applyInArrow(_links_within, "a binary, b binary"))
-    return connected(links.union(last)) if last.limit(1).count() else labels
+    labels = connected(links, scratch)
+    members = scratch.write(_opened(led, labels, nodes.select("node", F.lit(1 / BLOCK).alias("share"))))
+
+    few = members.where(F.col("n") <= FEW).select("class", "node", "label")
+    pairs = (few.withColumnsRenamed({"node": "a", "label": "x"})
+             .join(few.withColumnsRenamed({"node": "b", "label": "y"}), "class").where("a < b and x != y").select("a", "b"))
+    many = members.where(F.col("n") > FEW).join(nodes.select("node", "sketch"), "node")
+    near = scratch.write(_dealt(many, "sketch").groupBy("class", "i", "j").applyInArrow(
+        _likeliest, "leader long, node long, partner long, same int"))
+    best = (near.where("partner is not null").groupBy("node").agg(F.max_by("partner", "same").alias("partner"))
+            .select(F.least("node", "partner").alias("a"), F.greatest("node", "partner").alias("b")))
+    links = scratch.write(links.union(verified(likely_pairs(pairs.union(best).distinct(), nodes), texts)))
+    labels = connected(links, scratch)
+
+    share = F.greatest(F.lit(1 / BLOCK), F.col("n_shingles") / BLOCK_SHINGLES)
+    still = _opened(near.select("leader", "node"), labels, nodes.select("node", share.alias("share"))).join(texts, "node")
+    last = scratch.write(_dealt(still, "text").groupBy("class", "i", "j").applyInArrow(_links_within, "a long, b long"))
+    return connected(links.union(last), scratch) if last.limit(1).count() else labels
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -289,64 +302,69 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     among them, have an empty set and are linked with nothing; documents without
     an id link others but never name a component.
     """
-    return (_components(docs, [], id_col, text_col)
+    return (_components(docs, id_col, text_col)
             .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
             .withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id"))))
 
 
-def _components(docs: DataFrame, keep: list[str], id_col: str, text_col: str) -> DataFrame:
-    """Columns ``keep`` of every row with id, n_shingles, and its component's label and smallest id.
+def _row_key(id_col: str, text_col: str) -> Column:
+    """A digest of id and text: rows that share it are the same document landed twice."""
+    own = F.coalesce(F.concat(F.lit("="), F.col(id_col).cast("string")), F.lit("-"))
+    return F.md5(F.concat(own, F.lit(" "), F.coalesce(F.col(text_col), F.lit(""))))
+
+
+def _components(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Key, id and n_shingles of every row, with its component's label and smallest id.
 
     Equal sets become one node first, so copies cost nothing further.  Every
     bucket of a band then compares its members with one of them, which settles
     most; members that links don't join yet are compared with all others.
     Texts without words have neither label nor component_id.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    plain = docs.select(*keep, F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(text).alias("digest"))
-    rows = staged(map_texts(plain, [*keep, "id", "digest"], "text", "n_shingles long, node binary, sketch binary",
-                            lambda: sketch_texts))
-    first = F.min(F.struct(F.col("id").isNull().alias("without"), "id", "digest"))
-    nodes = staged(rows.where("n_shingles > 0").groupBy("node")
-                   .agg(first.alias("first"), F.first("sketch").alias("sketch"), F.first("n_shingles").alias("n_shingles")))
-
-    width = 2 * BAND_REGISTERS
-    banded = nodes.select("node", "n_shingles", F.explode(F.array(*[
-        F.xxhash64(F.lit(k), F.substring("sketch", 1 + k * width, width)) for k in range(BANDS)])).alias("bucket"))
-    order = F.xxhash64("node", "bucket")
-    shared = banded.groupBy("bucket").agg(F.count("*").alias("n"), F.min_by("node", order).alias("leader")).where("n > 1")
-    members = staged(banded.join(shared.drop("n"), "bucket"))
-
-    led = likely_pairs(members.where("node != leader").select(
-        F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct(), nodes)
-    texts = _node_texts(plain, nodes, members)
-    links = staged(verified(led, texts))
-    labels = settle_buckets(members.select("bucket", "node", "n_shingles"), links, nodes, texts)
-
-    ids = _labelled(nodes.select("node", "first.id"), labels)
-    named = ids.join(ids.groupBy("label").agg(F.min("id").alias("component_id")), "label")
-    return rows.select(*keep, "id", "n_shingles", "node").join(named.select("node", "label", "component_id"), "node", "left")
-
-
-def _node_texts(plain: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
-    """One text of each node that shares a bucket, written once."""
-    wanted = (nodes.join(members.select("node").distinct(), "node", "left_semi")
-              .select("node", F.col("first.id").alias("own"), "first.digest"))
-    found = plain.join(wanted, "digest").where(F.col("id").eqNullSafe(F.col("own")))
-    return staged(found.select("node", "text").dropDuplicates(["node"]))
+    plain = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
+                        _row_key(id_col, text_col).alias("key"))
+    with Scratch(docs.sparkSession, "near-duplicates") as scratch:
+        rows = scratch.write(map_texts(plain, ["id", "key"], "text", "n_shingles long, digest binary, sketch binary",
+                                       lambda: sketch_texts))
+        first = F.min(F.struct(F.col("id").isNull().alias("without"), "id", "key"))
+        nodes = scratch.write(rows.where("n_shingles > 0").groupBy("digest")
+                              .agg(first.alias("first"), F.first("sketch").alias("sketch"), F.first("n_shingles").alias("n_shingles"))
+                              .withColumn("node", F.monotonically_increasing_id()))
+
+        width = 2 * BAND_REGISTERS
+        banded = nodes.select("node", F.explode(F.array(*[
+            F.xxhash64(F.lit(k), F.substring("sketch", 1 + k * width, width)) for k in range(BANDS)])).alias("bucket"))
+        # The smallest node leads all of its buckets, so a group of copies meets the same few leaders in every band.
+        leaders = banded.groupBy("bucket").agg(F.count("*").alias("n"), F.min("node").alias("leader")).where("n > 1")
+        led = scratch.write(banded.join(leaders, "bucket").where("node != leader").select("leader", "node").distinct())
+
+        wanted = led.select("node").union(led.select("leader")).distinct()
+        texts = scratch.write(plain.select("key", "text").join(nodes.join(wanted, "node").select("node", "first.key"), "key")
+                              .dropDuplicates(["key"]).select("node", "text"))
+        links = scratch.write(verified(likely_pairs(led.toDF("a", "b"), nodes), texts))
+        labels = settle_classes(led, links, nodes, texts, scratch)
+
+        ids = nodes.select("node", "digest", "first.id").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+        named = ids.join(ids.groupBy("label").agg(F.min("id").alias("component_id")), "label")
+        return write_stage(rows.select("key", "id", "n_shingles", "digest")
+                           .join(named.select("digest", "label", "component_id"), "digest", "left").drop("digest"), "components")
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents with one row left of each component, that of the smallest id; all columns stay.
 
-    Rows are told apart by a key of their own, so ids may be missing or repeated.
-    Every text without words stays.
+    Rows are told apart by id and text together, so ids may be missing or
+    repeated.  Every text without words stays.
     """
-    rows = numbered(docs)
-    alone = F.when(F.col("label").isNull(), F.col("_row"))
-    first = F.min(F.struct(F.col("id").isNull().alias("without"), "id", "_row"))
-    kept = _components(rows, ["_row"], id_col, text_col).groupBy("label", alone.alias("alone")).agg(first.alias("first"))
-    return rows.join(kept.select("first._row"), "_row", "left_semi").select(*docs.columns)
+    first = F.min(F.struct(F.col("id").isNull().alias("without"), "id", "key"))
+    key = "key"
+    while key in docs.columns:
+        key += "_"
+    kept = (_components(docs, id_col, text_col).where("label is not null").groupBy("label").agg(first.alias("first"))
+            .select(F.col("first.key").alias(key)))
+    has_words = F.coalesce(F.col(text_col).rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    one_each = docs.where(has_words).withColumn(key, _row_key(id_col, text_col)).join(kept, key, "left_semi").dropDuplicates([key])
+    return one_each.select(*docs.columns).union(docs.where(~has_words))
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -53,7 +53,7 @@ def test_components_equal_all_pairs(docs, odd_docs):
 
 def test_group_of_near_copies_and_chains(spark, monkeypatch):
     """Copies of one text with other words changed in each, and texts that drift word by word."""
-    monkeypatch.setattr(nd, "BLOCK", 128)
+    monkeypatch.setattr(nd, "BLOCK", 64)
     rng = random.Random(3)
     base = [f"w{rng.randrange(500)}" for _ in range(150)]
     rows = []
