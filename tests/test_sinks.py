@@ -24,6 +24,15 @@ def test_overwrite_replaces_only_written_partitions(spark):
     assert got == [("a", 1), ("b", 3)]
 
 
+def test_more_series_do_not_make_more_folders(spark):
+    path = tempfile.mkdtemp(prefix="series-")
+    rows = spark.range(300).selectExpr("concat('s', id) AS series_id", "timestamp'2026-01-05' + make_dt_interval(40 * (id % 2)) AS ts", "id AS v")
+    stored = sinks.overwrite_and_read(sinks.by_series_and_month(rows), path, sinks.SERIES_MONTH)
+    assert sorted(r.v for r in stored.collect()) == list(range(300))
+    assert stored.select("series_id", "series_group").distinct().count() == 300
+    assert stored.select(*sinks.SERIES_MONTH).distinct().count() <= 2 * sinks.SERIES_GROUPS
+
+
 def test_replace_run_rows_rewrites_one_run(spark):
     path = tempfile.mkdtemp(prefix="runs-")
     rows = spark.createDataFrame([(1, 10.0), (1, 11.0), (2, 20.0)], "run_id long, p50 double")
