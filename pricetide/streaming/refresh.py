incremental_refresh: recompute touched hours from smaller groups of readings

Symptom: incremental_refresh sorts so many readings in one task that it spills on large inputs.
Evidence: The bronze log was grouped by series and month to find touched hours, then moved twice more by hour. The largest task held 185 MB while sorting both for that join and for the newest readings.
Fix: The log is dealt once, by series and hour, and the touched hours are picked from the hourly values. Months without a touched hour are no longer read.
Effect: at 1 GB of input CPU 2544 -> 1948 s, shuffle 8.62 -> 6.59 GB, spill 0.20 -> 0.00 GB, read 8.22 -> 8.08 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 1074 -> 587 MB; at 6 GB of input CPU 14315 -> 9943 s, shuffle 67.55 -> 53.76 GB, spill 7.20 -> 3.99 GB, read 52.83 -> 51.85 GB, longest task 36 -> 30 s, peak JVM execution memory of a task 1040 -> 1007 MB; with hot keys, at 1 GB of input CPU 2520 -> 1712 s, shuffle 8.64 -> 6.59 GB, spill 0.20 -> 0.00 GB, read 8.57 -> 8.43 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 1074 -> 587 MB.

@@ -69,16 +69,23 @@ def append_bronze(bronze_path: str, batch: DataFrame) -> DataFrame:
             .select("series_id", "month", F.date_trunc("hour", "ts").alias("hour")).distinct())
 
 
+def recomputed_hours(log: DataFrame, touched: DataFrame) -> DataFrame:
+    """Current hourly values of the touched series and hours, from a bronze log.
+
+    Months without a touched hour are not read.  The rest of the log is dealt
+    once by series and hour, never by series and month, so that a task holds
+    few readings at a time however long or often a series was landed.
+    """
+    months = [r[0] for r in touched.select("month").distinct().collect()]
+    hours = touched.select("series_id", F.col("hour").alias("ts"))
+    readings = log.where(F.col("month").isin(months)).withColumnRenamed("row_id", "reading_id")
+    return grid_hourly_wide(readings).join(hours, ["series_id", "ts"], "left_semi")
+
+
 def append_silver(spark: SparkSession, bronze_path: str, silver_path: str, touched: DataFrame,
                   epoch_id: int) -> None:
     """Recompute the touched hours from the whole bronze log and append them."""
-    log = layer_scan(spark, bronze_path, BRONZE_SCHEMA).join(
-        touched.select("series_id", "month").distinct(), ["series_id", "month"], "left_semi")
-    hours = touched.select("series_id", F.col("hour").alias("_h"))
-    cur = (current_bronze(log).withColumn("_h", F.date_trunc("hour", "ts"))
-           .join(hours, ["series_id", "_h"], "left_semi"))
-    hourly = grid_hourly_wide(cur.select("series_id", "metric", "ts", "value", "batch_seq",
-                                         F.col("row_id").alias("reading_id")))
+    hourly = recomputed_hours(layer_scan(spark, bronze_path, BRONZE_SCHEMA), touched)
     sinks.append(sinks.with_month(hourly).withColumn("epoch", F.lit(epoch_id).cast("long")), silver_path,
                  LOG_PARTITIONS, LOG_CLUSTER)
 
